@@ -1,0 +1,18 @@
+"""Join helpers: broadcast a side only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# A lookup side is broadcast only up to this many rows; above it the join shuffles both sides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast if it has at most ``max_rows`` rows, else return it unchanged.
+
+    The count is one cheap job over a dimension table; it keeps a lookup that grows
+    unexpectedly from being shipped whole to every executor.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
