@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.money import exact_sum_rounded, round_cents
 from ..schemas import ROUTE_KEY
-from .upsert import WIN_ORDER, conform, resolve_by_route, storable_rows
+from .upsert import conform, win_order, resolve_by_route, storable_rows
 
 DEFAULT_AS_OF = dt.date(2024, 2, 15)
 
@@ -82,12 +82,12 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
     rows = conform(storable_rows(enriched_with_batch)).withColumn("d", dropoff_date())
 
     # Best row per (key, day); null-dated rows form their own candidate per key.
-    per_day = Window.partitionBy(*ROUTE_KEY, "d").orderBy(*WIN_ORDER)
+    per_day = Window.partitionBy(*ROUTE_KEY, "d").orderBy(*win_order())
     cand = rows.withColumn("_r", F.row_number().over(per_day)).filter("_r = 1").drop("_r")
 
     # Rank a key's candidates by the winning order, then take the running best over days.
     by_key = Window.partitionBy(*ROUTE_KEY)
-    cand = cand.withColumn("_rank", F.row_number().over(by_key.orderBy(*WIN_ORDER)))
+    cand = cand.withColumn("_rank", F.row_number().over(by_key.orderBy(*win_order())))
     running = by_key.orderBy(F.col("d").asc_nulls_first()) \
                     .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("_best", F.min("_rank").over(running))

@@ -17,12 +17,21 @@ from ..schemas import ENRICHED_FIELDS, INTEGER_FIELDS, ROUTE_KEY
 
 NULL_KEY_FIELDS = ["user_id", "PULocationID", "DOLocationID"]
 
-# Winning order among rows that share a key.
-WIN_ORDER = [F.col("batch_id").desc_nulls_last(),
-             F.col("tpep_dropoff_datetime").desc_nulls_last(),
-             F.col("generated_id").desc_nulls_last(),
-             F.col("pulocationname").asc_nulls_last(),
-             F.col("dolocationname").asc_nulls_last()]
+# Stored columns that break remaining ties, so resolution is deterministic even between rows
+# that agree on the whole winning order but differ elsewhere.
+TIE_BREAK = ["user_id", "dolocationid", "pulocationid", "ratecodeid", "vendorid", "congestion_surcharge",
+             "extra", "fare_amount", "improvement_surcharge", "mta_tax", "passenger_count", "payment_type",
+             "platform", "room", "stage", "store_and_fwd_flag", "tip_amount", "tolls_amount", "total_amount",
+             "tpep_pickup_datetime", "trip_distance", "trip_duration"]
+
+
+def win_order() -> list:
+    """Winning order among rows that share a key, then deterministic tie-breaks."""
+    return [F.col("batch_id").desc_nulls_last(),
+            F.col("tpep_dropoff_datetime").desc_nulls_last(),
+            F.col("generated_id").desc_nulls_last(),
+            F.col("pulocationname").asc_nulls_last(),
+            F.col("dolocationname").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
 def with_batch_id(df: DataFrame, landed_at: str = "landed_at") -> DataFrame:
@@ -64,7 +73,7 @@ def conform(enriched: DataFrame, extra: list[str] | tuple = ("batch_id",)) -> Da
 
 def latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """One row per key from the conformed batch log, chosen by the table's winning order."""
-    w = Window.partitionBy(*key).orderBy(*WIN_ORDER)
+    w = Window.partitionBy(*key).orderBy(*win_order())
     stored = [c.lower() for c in ENRICHED_FIELDS]
     return (log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
                .select(*stored))
