@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.money import exact_sum_rounded, round_cents
+from ..functions.money import MONEY_DECIMAL, exact_sum_rounded, round_cents
 from ..schemas import ROUTE_KEY
 from .upsert import conform, win_order, resolve_by_route, storable_rows
 
@@ -43,27 +43,35 @@ def split_day(table: DataFrame, as_of: dt.date) -> DataFrame:
     })
 
 
+def _per_rider(split: DataFrame) -> DataFrame:
+    """One row per rider: today's rows and sums, and whether any history row exists."""
+    today = F.col("day_class") == "today"
+    return split.groupBy("user_id").agg(
+        F.count_if(today).alias("t_rows"),
+        F.count_if(~today).alias("h_rows"),
+        F.sum(F.when(today, F.col("total_amount").cast(MONEY_DECIMAL))).alias("t_amount"),
+        F.sum(F.when(today, F.col("trip_distance").cast(MONEY_DECIMAL))).alias("t_distance"))
+
+
 def kpis(split: DataFrame) -> DataFrame:
-    """One row of headline figures from a labelled table; an empty day gives zeros."""
-    today = split.filter(F.col("day_class") == "today")
-    history_users = split.filter(F.col("day_class") == "history").select("user_id").distinct()
-    new_users = today.select("user_id").distinct().join(history_users, "user_id", "left_anti") \
-                     .agg(F.count(F.lit(1)).alias("new_users"))
-    figures = today.agg(
-        F.count_distinct("user_id").alias("total_count"),
-        exact_sum_rounded(F.col("total_amount")).alias("total_amount"),
-        exact_sum_rounded(F.col("trip_distance")).alias("total_distance"),
-        F.count(F.lit(1)).alias("all_trips_count"))
-    return figures.crossJoin(new_users).select(
-        F.col("total_count").cast("bigint"), "total_amount", "total_distance",
-        F.col("new_users").cast("bigint"), F.col("all_trips_count").cast("bigint"))
+    """One row of headline figures from a labelled table, in one pass; an empty day gives zeros.
+
+    Rows are folded per rider first (map-side combined), so new riders need no join between
+    today's and history's rider sets.
+    """
+    r = _per_rider(split)
+    active = F.col("t_rows") > 0
+    return r.agg(
+        F.count_if(active).cast("bigint").alias("total_count"),
+        F.coalesce(F.bround(F.sum("t_amount"), 2), F.lit(0)).cast("double").alias("total_amount"),
+        F.coalesce(F.bround(F.sum("t_distance"), 2), F.lit(0)).cast("double").alias("total_distance"),
+        F.count_if(active & (F.col("h_rows") == 0)).cast("bigint").alias("new_users"),
+        F.coalesce(F.sum("t_rows"), F.lit(0)).cast("bigint").alias("all_trips_count"))
 
 
 def new_riders(split: DataFrame) -> DataFrame:
     """Distinct riders of today's rows that appear in no history row."""
-    today = split.filter(F.col("day_class") == "today").select("user_id").distinct()
-    history = split.filter(F.col("day_class") == "history").select("user_id").distinct()
-    return today.join(history, "user_id", "left_anti")
+    return _per_rider(split).filter((F.col("t_rows") > 0) & (F.col("h_rows") == 0)).select("user_id")
 
 
 def ride_list(split: DataFrame) -> DataFrame:

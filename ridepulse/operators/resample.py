@@ -19,7 +19,8 @@ from ..schemas import RIDE_FIELDS, RIDE_SCHEMA
 TIME_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 DEFAULT_NOW = dt.datetime(2024, 4, 1, 0, 0, 0)
 
-# Index buckets: rows are ranked within a bucket and buckets are offset by earlier counts.
+# Minimum number of index buckets: rows are ranked within a bucket and buckets are offset by
+# earlier counts; more buckets (the session's shuffle partitions) spread a large export.
 INDEX_BUCKETS = 64
 
 
@@ -56,7 +57,8 @@ def resample(spark: SparkSession, seed_table: DataFrame, n: int | None = None, s
     """``n`` synthetic rides resampled column by column from the (null-filled) export."""
     filled = seed_fill(seed_table)
     value_cols = [c for c in filled.columns if c not in TIME_COLUMNS]
-    indexed = dense_index(filled.select(*value_cols)).cache()
+    buckets = max(INDEX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    indexed = dense_index(filled.select(*value_cols), buckets).cache()
     size = indexed.count()
     n = size if n is None else n
     if size == 0 or n == 0:
