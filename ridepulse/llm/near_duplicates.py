@@ -6,8 +6,9 @@ signature, and a coordinate keeps its earliest dart.  Two documents share a coor
 probability equal to their weighted Jaccard similarity.  Documents that agree on a band of coordinates
 are compared exactly, and links of at least the threshold join documents into classes.
 
-A bucket of similar documents is not expanded into pairs: one member at a time is compared with those
-that are not yet in its class, until every bucket lies in one class or all its members had their turn.
+A bucket of similar documents is not expanded into pairs.  Its signatures span a few trees of most similar
+members, and only the trees' edges are compared by text.  A bucket too large for one task is dealt into
+parts that share some members; each band deals its buckets anew, so what one part separates others join.
 
 Texts with fewer than five words are one run; empty and null texts are copies of each other; repeated
 rows are copies, and a row without an id is left out.
@@ -80,8 +81,28 @@ def similarities(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     return np.where(both > 0, shared / np.maximum(both - shared, 1), 1.0)
 
 
+def nearest_trees(marks: np.ndarray, least: float, trees: int) -> list[tuple[int, int]]:
+    """Edges of some disjoint spanning forests of most similar marks (a row each), without edges under `least`."""
+    edges, count = [], len(marks)
+    used = [set() for _ in range(count)]
+    for _ in range(min(trees, count - 1)):
+        best, parent, outside, at = np.full(count, -1.0), np.zeros(count, np.int64), np.ones(count, bool), 0
+        for _ in range(count - 1):
+            outside[at] = False
+            alike = (marks == marks[at]).mean(axis=1)
+            alike[list(used[at])] = -1
+            closer = alike > best
+            best[closer], parent[closer] = alike[closer], at
+            at = int(np.argmax(np.where(outside, best, -2)))
+            if best[at] >= least:
+                edges.append((int(parent[at]), at))
+                used[at].add(int(parent[at]))
+                used[int(parent[at])].add(at)
+    return edges
+
+
 def signed(docs: DataFrame, doc_id: str, text: str, run: int, bands: int, rows: int) -> DataFrame:
-    """Each document's id, a digest of its text, and one key per band of its signature."""
+    """Each document's id, a digest of its text, one key per band of its signature, and a byte per coordinate."""
     named = docs.filter(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"), F.col(text).alias("text"))
 
@@ -92,10 +113,30 @@ def signed(docs: DataFrame, doc_id: str, text: str, run: int, bands: int, rows:
             for k in range(rows):
                 keys = mix(keys + signature[:, k * bands : (k + 1) * bands])
             ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * bands)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))],
-                                             ["doc_id", "digest", "bands"])
+            marks = pa.array([mark.tobytes() for mark in signature.astype(np.uint8)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64))), marks],
+                ["doc_id", "digest", "bands", "mark"])
+
+    return named.mapInArrow(sign, "doc_id long, digest string, bands array<long>, mark binary")
+
+
+def candidates(signatures: DataFrame, threshold: float, part_size: int = 1000, shared: int = 32, trees: int = 3) -> DataFrame:
+    """Pairs (a, b) of doc_ids to compare, from rows of doc_id, bands and mark."""
+    entries = signatures.select("doc_id", "mark", F.posexplode("bands").alias("band", "key"))
+    full = entries.groupBy("band", "key").agg(F.count("*").alias("held"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("held > 1")
+    parts = F.ceil(F.col("held") / part_size).cast("int")
+    lot = F.pmod(F.xxhash64("doc_id", "band"), F.col("held"))
+    dealt = entries.join(full.filter("held > 2"), ["band", "key"]).select(
+        "band", "key", "doc_id", "mark", F.explode(F.when(lot < shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array((lot % parts).cast("int")))).alias("part"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        ends = np.array(nearest_trees(marks, threshold - 4 * np.sqrt(threshold * (1 - threshold) / marks.shape[1]), trees), np.int64).reshape(-1, 2)
+        ids = table.column("doc_id").to_numpy()
+        return pa.table({"a": ids[ends].min(axis=1), "b": ids[ends].max(axis=1)})
 
-    return named.mapInArrow(sign, "doc_id long, digest string, bands array<long>")
+    return full.filter("held = 2").select("a", "b").union(dealt.groupBy("band", "key", "part").applyInArrow(compare, "a long, b long")).distinct()
 
 
 def linked(pairs: DataFrame, texts: DataFrame, run: int, threshold: float) -> DataFrame:
@@ -114,26 +155,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                            bands: int = 25, rows: int = 5) -> DataFrame:
     """doc_id and class_id (the least id of its near duplicates, itself included) of every document."""
     marks = stored(signed(docs, doc_id, text, run, bands, rows), "signatures")
-    copies = marks.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    entries = copies.select(F.col("first.doc_id").alias("doc_id"), F.posexplode("first.bands").alias("band", "key"))
-    shared = entries.groupBy("band", "key").agg(F.count("*").alias("held")).filter("held > 1")
-    entries = stored(entries.join(shared, ["band", "key"]).select("doc_id", F.xxhash64("band", "key").alias("bucket")), "buckets")
+    copies = marks.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "mark")).alias("first"))
+    pairs = stored(candidates(copies.select("first.*"), threshold), "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    texts = stored(texts.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
-
-    links, done, roots = None, None, entries.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root")).limit(0)
-    while True:
-        open_entries = entries if done is None else entries.join(done, ["bucket", "doc_id"], "left_anti")
-        placed = open_entries.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        hubs = stored(placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max(F.struct("root", "doc_id")).alias("hub")).filter(
-            "least < hub.root").select("bucket", F.col("hub.doc_id").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
-        if hubs.isEmpty():
-            break
-        pairs = placed.join(hubs, "bucket").filter("root != hub_root").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-        found = stored(linked(pairs, texts, run, threshold), "similar")
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        turned = hubs.select("bucket", F.col("hub").alias("doc_id"))
-        done = turned if done is None else done.union(turned)
+    texts = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    roots = components(linked(pairs, texts, run, threshold))
     members = marks.select("doc_id", "digest").join(copies.select("digest", F.col("first.doc_id").alias("id")), "digest")
     return members.join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
