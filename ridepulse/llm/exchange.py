@@ -32,12 +32,23 @@ def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Fixed-size values as planes of equal bytes, which Spark's shuffle compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_bytes(data: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def packed(block: int, kind: int, keys: np.ndarray, notes: np.ndarray, buckets: int) -> pa.Table:
     """A block's distinct keys, each with a note for the bucket's holder, as one row per bucket."""
     bucket = _buckets(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
-    pack = lambda values: pa.array([part.tobytes() for part in np.split(values[order], first[1:])][: len(found)], pa.binary())
+    pack = lambda values: pa.array([_to_bytes(part) for part in np.split(values[order], first[1:])][: len(found)], pa.binary())
     return pa.table({"block": pa.array(np.full(len(found), block, np.int64)), "kind": pa.array(np.full(len(found), kind, np.int32)),
                      "bucket": pa.array(found), "keys": pack(keys), "notes": pack(notes)})
 
@@ -46,7 +57,8 @@ def answers_for(table: pa.Table, kind: int, keys: np.ndarray, buckets: int, dtyp
     """The answers to the keys that `packed` sent, in the order of the keys."""
     rows = sorted((b, a) for k, b, a in zip(*(table.column(c).to_pylist() for c in ("kind", "bucket", "answers")), strict=True) if k == kind)
     found = np.zeros(len(keys), dtype)
-    found[np.argsort(_buckets(keys, buckets), kind="stable")] = np.frombuffer(b"".join(a for _, a in rows), dtype)
+    if rows:
+        found[np.argsort(_buckets(keys, buckets), kind="stable")] = np.concatenate([_from_bytes(a, dtype) for _, a in rows])
     return found
 
 
@@ -54,10 +66,10 @@ def answered(asked: DataFrame, notes: type, answer: Callable[[np.ndarray, np.nda
     """ANSWERS for packed keys; answer(keys, notes) gives one value per key of a whole bucket, repeats included."""
 
     def hold(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        noted = [np.frombuffer(x, notes) for x in table.column("notes").to_pylist()]
+        sent = [_from_bytes(x, np.uint64) for x in table.column("keys").to_pylist()]
+        noted = [_from_bytes(x, notes) for x in table.column("notes").to_pylist()]
         found = np.split(answer(np.concatenate(sent), np.concatenate(noted)), np.cumsum([len(x) for x in sent])[:-1])
-        return table.select(["block", "kind", "bucket"]).append_column("answers", pa.array([x.tobytes() for x in found], pa.binary()))
+        return table.select(["block", "kind", "bucket"]).append_column("answers", pa.array(map(_to_bytes, found), pa.binary()))
 
     return asked.groupBy("bucket").applyInArrow(hold, ANSWERS)
 
