@@ -123,12 +123,14 @@ def signed(docs: DataFrame, doc_id: str, text: str, run: int, bands: int, rows:
 
 def candidates(signatures: DataFrame, threshold: float, part_size: int = 1000, shared: int = 32, trees: int = 3) -> DataFrame:
     """Pairs (a, b) of doc_ids to compare, from rows of doc_id, bands and mark."""
-    entries = signatures.select("doc_id", "mark", F.posexplode("bands").alias("band", "key"))
+    entries = signatures.select("doc_id", F.posexplode("bands").alias("band", "key"))
     full = entries.groupBy("band", "key").agg(F.count("*").alias("held"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("held > 1")
     parts = F.ceil(F.col("held") / part_size).cast("int")
     lot = F.pmod(F.xxhash64("doc_id", "band"), F.col("held"))
-    dealt = entries.join(full.filter("held > 2"), ["band", "key"]).select(
-        "band", "key", "doc_id", "mark", F.explode(F.when(lot < shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array((lot % parts).cast("int")))).alias("part"))
+    # Buckets and the ids in them grow with the corpus, so neither is broadcast.
+    dealt = entries.join(full.filter("held > 2").hint("merge"), ["band", "key"]).select(
+        "band", "key", "doc_id", F.explode(F.when(lot < shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array((lot % parts).cast("int")))).alias("part"))
+    dealt = dealt.join(signatures.select("doc_id", "mark").hint("merge"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(table.num_rows, -1)
@@ -159,7 +161,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     pairs = stored(candidates(copies.select("first.*"), threshold), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    texts = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    texts = stored(texts.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
     roots = components(linked(pairs, texts, run, threshold))
     members = marks.select("doc_id", "digest").join(copies.select("digest", F.col("first.doc_id").alias("id")), "digest")
     return members.join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
