@@ -21,7 +21,7 @@ def classify_error(error_text: Column) -> tuple[Column, Column]:
     decimals, words, empty or null) is code '-1' with the text itself as trace.
     """
     trimmed = F.trim(error_text)
-    value = F.when(trimmed.rlike(r"^[+-]?\d+$"), trimmed.try_cast("decimal(38,0)"))
+    value = F.when(trimmed.rlike(r"^[+-]?\d+\z"), trimmed.try_cast("decimal(38,0)"))
     name = None
     for code, code_name in sorted(ERROR_CODE_NAMES.items()):
         name = (F.when(value == code, F.lit(code_name)) if name is None

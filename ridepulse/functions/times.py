@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # A ride time is yyyy-MM-dd, 'T' or one blank, HH:mm:ss and an optional fraction of up to 6 digits.
-RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Micro-batches are clock hours of landing time counted from this origin.
 BATCH_ORIGIN = "2024-01-01 00:00:00"

@@ -162,3 +162,18 @@ def progress_events(batches: DataFrame, stream_id: str, logged_at: Column | None
                     F.lit(stream_id).alias("stream_id"),
                     F.lit(None).cast("string").alias("function_name"),
                     F.lit(TRACKER_INDEX).alias("index_name")))
+
+
+def backtest(rides: DataFrame, predicate: str) -> DataFrame:
+    """Per landing day: enriched rides, those that match ``predicate``, and micro-batches with a match.
+
+    ``rides`` carries ``landed_at`` and ``batch_id``; the predicate may name only enriched ride
+    columns and must be boolean, else it is an error.
+    """
+    kind = rides.drop("landed_at", "batch_id").select(F.expr(predicate).alias("hit")).schema["hit"].dataType
+    if kind.typeName() != "boolean":
+        raise ValueError(f"an alert rule must be boolean, not {kind.typeName()}: {predicate}")
+    batches = rides.groupBy(F.to_date("landed_at").alias("landing_date"), "batch_id").agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if(F.coalesce(F.expr(predicate), F.lit(False))).alias("hits"))
+    return batches.groupBy("landing_date").agg(
+        F.sum("rides").alias("rides"), F.sum("hits").alias("hits"), F.count_if(F.col("hits") > 0).alias("alerts"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.money import exact_sum_rounded
 from ..functions.times import minutes_between
-from .joins import checked_broadcast
 from .sequence import running_count, with_previous
 
 
@@ -30,8 +29,8 @@ def top_routes(rides: DataFrame, k: int = 20) -> DataFrame:
 
 def zone_revenue_rollup(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue by drop-off borough and zone with borough subtotals and a grand total."""
-    lookup = checked_broadcast(zones.select(F.col("LocationID").cast("int").alias("dolocationid"),
-                                            F.col("Borough").alias("borough"), F.col("Zone").alias("zone")))
+    lookup = zones.select(F.col("LocationID").cast("int").alias("dolocationid"),
+                          F.col("Borough").alias("borough"), F.col("Zone").alias("zone"))
     joined = rides.join(lookup, "dolocationid", "left")
     g = joined.rollup("borough", "zone").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("rides"),
@@ -145,3 +144,19 @@ def route_upsert_losses(enriched: DataFrame, route_table: DataFrame) -> DataFram
     return (out.withColumn("lost", F.col("rides") - F.col("kept")).filter(F.col("lost") > 0)
             .select("user_id", F.col("rides").cast("bigint"), F.col("kept").cast("bigint"),
                     F.col("lost").cast("bigint")))
+
+
+def rider_home_zones(table: DataFrame) -> DataFrame:
+    """Per rider the zone of most pickups and of most drop-offs; a tie goes to the lowest zone id."""
+    riders = table.filter(F.col("user_id").isNotNull())
+
+    def most_used(role: str, prefix: str) -> DataFrame:
+        zone = F.col(f"{prefix}locationid")
+        used = riders.groupBy("user_id", zone.alias("id")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(f"{prefix}locationname").alias("zone"))
+        best = F.max(F.when(F.col("id").isNotNull(), F.struct("n", (-F.col("id")).alias("order"), "id", "zone")))
+        return used.groupBy("user_id").agg(F.sum("n").alias("rides"), best.alias("best")).select(
+            "user_id", "rides", F.col("best.id").alias(f"{role}_id"), F.col("best.zone").alias(f"{role}_zone"),
+            F.coalesce("best.n", F.lit(0)).cast("bigint").alias(f"{role}_rides"))
+
+    return most_used("pickup", "pu").join(most_used("dropoff", "do").drop("rides"), "user_id")

@@ -1,7 +1,7 @@
 """Ride enrichment: zone names for pickup and drop-off, parsed times and trip duration.
 
-The zone lookup is a small dimension, so both lookups are left outer broadcast hash joins
-that stream the rides without a shuffle.  A zone id listed twice multiplies the matching
+Both lookups are left outer joins.  Spark broadcasts the zone table while its size is under the
+session's broadcast threshold, so the rides are not shuffled.  A zone id listed twice multiplies the matching
 rides, exactly as a plain join does; unknown or null ids get a null name.
 """
 
@@ -12,8 +12,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.times import duration_minutes, ride_time
-from ..schemas import ENRICHED_FIELDS, RIDE_FIELDS
-from .joins import checked_broadcast
+from ..schemas import ENRICHED_FIELDS
 
 
 def zone_names(zones: DataFrame) -> DataFrame:
@@ -22,11 +21,9 @@ def zone_names(zones: DataFrame) -> DataFrame:
                         F.col("Zone").alias("Zone"))
 
 
-def role_lookups(zones: DataFrame, broadcast: bool = True) -> tuple[DataFrame, DataFrame]:
+def role_lookups(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The zone lookup renamed into a pickup and a drop-off lookup."""
     names = zone_names(zones)
-    if broadcast:
-        names = checked_broadcast(names)
     pickup = names.select(F.col("LocationID").alias("PULocationID"),
                           F.col("Zone").alias("PULocationName"))
     dropoff = names.select(F.col("LocationID").alias("DOLocationID"),
@@ -39,7 +36,7 @@ def enrich(rides: DataFrame, zones: DataFrame, keep: Iterable[str] = (),
     """Enriched rides: the 23 ride fields with parsed times, zone names and trip duration.
 
     ``keep`` names extra input columns (such as landing attributes) carried after the
-    enriched ones.  ``lookups`` lets a caller reuse already-checked role lookups.
+    enriched ones.  ``lookups`` lets a caller reuse the role lookups.
     """
     pickup, dropoff = lookups or role_lookups(zones)
     joined = (rides.join(pickup, "PULocationID", "left")
@@ -57,8 +54,3 @@ def transform_chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFra
     for step in steps:
         df = df.transform(step)
     return df
-
-
-def raw_ride_columns() -> list[str]:
-    """Names of the 23 raw ride fields, in stream-schema order."""
-    return list(RIDE_FIELDS)

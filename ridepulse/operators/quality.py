@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.money import MONEY_DECIMAL
 from ..functions.times import minutes_between, ride_time
 from ..schemas import FARE_COMPONENTS, LANDING_FIELDS
-from .joins import checked_broadcast
 
 
 def duplicate_landings(landing: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def late_landings(landing: DataFrame, threshold_minutes: float = 60.0) -> DataFr
 
 
 def _known_ids(zones: DataFrame) -> DataFrame:
-    return checked_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("_zid")).distinct())
+    return zones.select(F.col("LocationID").cast("bigint").alias("_zid")).distinct()
 
 
 def ride_field_quality(landing: DataFrame, zones: DataFrame) -> DataFrame:

@@ -34,10 +34,13 @@ def seed_fill(seed: DataFrame) -> DataFrame:
 
 
 def dense_index(df: DataFrame, buckets: int = INDEX_BUCKETS) -> DataFrame:
-    """Attach ``_idx`` = 0..n-1 ordered by a content hash, independent of partitioning."""
-    cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(*cols)
-    keyed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
+    """Attach ``_idx`` = 0..n-1 ordered by a content hash, whatever the number of buckets.
+
+    Buckets are ranges of the hash, so ranking within them gives one order over all rows.
+    """
+    h = F.shiftrightunsigned(F.xxhash64(*df.columns), 1)
+    keyed = df.withColumn("_h", h).withColumn(
+        "_b", F.shiftright(F.shiftright("_h", 31) * F.lit(buckets).cast("bigint"), 32))
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_b")
@@ -67,9 +70,13 @@ def resample(spark: SparkSession, seed_table: DataFrame, n: int | None = None, s
     draws = ids.select("i", F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), _draw(F.col("i"), c, seed, F.lit(size)).alias("_idx"))
         for c in value_cols])).alias("d")).select("i", "d.c", "d._idx")
-    picked = draws.join(indexed.select("_idx", F.struct(*value_cols).alias("v")), "_idx")
+    # One row per value, so that the join carries the drawn value and not its whole row.
+    values = indexed.select("_idx", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in value_cols])).alias("s"))
+    picked = draws.join(values.select("_idx", "s.c", "s.v"), ["_idx", "c"])
+    kinds = dict(filled.dtypes)
     folded = picked.groupBy("i").agg(*[
-        F.max(F.when(F.col("c") == c, F.col(f"v.{c}"))).alias(c) for c in value_cols])
+        F.max(F.when(F.col("c") == c, F.col("v"))).cast(kinds[c]).alias(c) for c in value_cols])
     target = {f.name: f.dataType for f in RIDE_SCHEMA.fields}
     now_lit = F.lit(now)
     k = _draw(F.col("i"), "pickup_minutes", seed, F.lit(22)) + 1

@@ -67,6 +67,12 @@ def sql_rule_alerts(spark: SparkSession, tables_dir: str, rules: list | None = N
     return A.alerts_from_counts(counts, rules, F.current_timestamp()).drop("datetime")
 
 
+def alert_rule_backtest(spark: SparkSession, tables_dir: str,
+                        predicate: str = "hour(tpep_pickup_datetime) >= 21") -> DataFrame:
+    """Hits and would-be alerts of a candidate SQL rule per landing day, before it is switched on."""
+    return A.backtest(enriched_landing(spark, tables_dir), predicate)
+
+
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch size, rules fired and run time."""
     rows = enriched_landing(spark, tables_dir)
@@ -94,7 +100,7 @@ def _append_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def alert_log_events(spark: SparkSession, tables_dir: str, stream_id: str = DEFAULT_STREAM_ID) -> DataFrame:
@@ -132,16 +138,16 @@ def _write_ride_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_table_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ride table keyed by route; the latest write wins."""
-    return upsert.resolve_by_route(_write_ride_log(spark, tables_dir))
+    """The ride table keyed by route, written and read back; the latest write wins."""
+    return _append_and_read(spark, upsert.resolve_by_route(_write_ride_log(spark, tables_dir)), "ride_table_by_route")
 
 
 def ride_table_by_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ride table keyed by the producer's ride id."""
+    """The ride table keyed by the producer's ride id, written and read back."""
     rows = enriched_landing(spark, tables_dir)
     log_path = new_output_dir(spark, "ride_log_by_ride")
     upsert.write_log(upsert.conform(rows), log_path)
-    return upsert.resolve_by_ride(upsert.read_log(spark, log_path))
+    return _append_and_read(spark, upsert.resolve_by_ride(upsert.read_log(spark, log_path)), "ride_table_by_ride")
 
 
 def route_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,6 +238,11 @@ def rider_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rider_first_seen(ride_table(spark, tables_dir))
 
 
+def rider_home_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rider's most frequent pickup zone and drop-off zone."""
+    return analytics.rider_home_zones(ride_table(spark, tables_dir))
+
+
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_retention(ride_table(spark, tables_dir))
 

@@ -1,9 +1,10 @@
 """The streaming ride job: watch the landing folder, enrich each micro-batch, upsert the ride
 table, raise alerts and log progress, metrics and errors.
 
-Each micro-batch is handled by ``foreachBatch``.  Rows carry the micro-batch id of their
+Each trigger is handled by ``foreachBatch``.  Rows carry the micro-batch id of their
 landing hour, so alerts and upsert order are the same however many landing hours one trigger
-picks up.  Every sink writes the epoch's own folder in overwrite mode, so a replayed epoch
+picks up.  A landing hour that spans several triggers is reported again by each, with the counts of
+all of them; ``latest_outputs`` reads the last report.  Every sink writes the epoch's own folder in overwrite mode, so a replayed epoch
 replaces its earlier output and a restart on the same checkpoint adds nothing twice.  The
 batch is persisted once, all rules and the batch size come from one aggregate, and the
 persisted batch is released when the epoch ends.
@@ -15,8 +16,9 @@ import time
 import traceback
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.codes import classify_error
 from ..functions.times import log_time_text
 from ..operators import alerts as A
 from ..operators import upsert
@@ -34,6 +36,8 @@ class RideStreamOutputs:
     @property
     def rejects(self) -> str: return f"{self.root}/rejected_rides"
     @property
+    def counts(self) -> str: return f"{self.root}/batch_counts"
+    @property
     def alerts(self) -> str: return f"{self.root}/alerts"
     @property
     def tracker(self) -> str: return f"{self.root}/tracker_log"
@@ -67,15 +71,13 @@ class RideStreamJob:
             logged_at = F.current_timestamp()
             self._write(upsert.conform(upsert.storable_rows(rows)), self.outputs.rides, epoch)
             self._write(upsert.rejected_rows(rows), self.outputs.rejects, epoch)
-            counts = A.rule_counts(rows, self.rules).persist()
+            counts = self._counts_so_far(rows, epoch, started).persist()
             alerts = A.alerts_from_counts(counts, self.rules, logged_at).persist()
             self._write(alerts, self.outputs.alerts, epoch)
             self._write(A.email_outbox(alerts, self.recipients), self.outputs.emails, epoch)
             progress = A.progress_events(counts, self.stream_id, logged_at)
             events = A.alert_events(alerts, self.stream_id, logged_at)
-            elapsed = time.time() - started
-            metrics = A.batch_metrics(counts, alerts,
-                                      counts.select("batch_id", F.lit(elapsed).alias("duration")))
+            metrics = A.batch_metrics(counts, alerts, counts.select("batch_id", "duration"))
             self._write(metrics, self.outputs.metrics, epoch)
             log = (progress.unionByName(events, allowMissingColumns=True)
                    .unionByName(metrics.select("batch_id", "message", "length", "alerts", "duration",
@@ -92,15 +94,30 @@ class RideStreamJob:
         finally:
             rows.unpersist()
 
+    def _counts_so_far(self, rows: DataFrame, epoch: int, started: float) -> DataFrame:
+        """Rule counts and run time of the epoch's landing hours, earlier epochs included.
+
+        The trigger's run time is shared among its landing hours by their number of rides.
+        """
+        now = A.rule_counts(rows, self.rules)
+        share = F.col("length") / F.sum("length").over(Window.partitionBy(F.lit(0)))
+        self._write(now.withColumn("duration", F.lit(time.time() - started) * share), self.outputs.counts, epoch)
+        log = rows.sparkSession.read.parquet(self.outputs.counts).filter(F.col("epoch") <= epoch)
+        touched = log.filter(F.col("epoch") == epoch).select("batch_id")
+        figures = [c for c in log.columns if c not in ("batch_id", "epoch")]
+        return log.join(touched, "batch_id", "left_semi").groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in figures])
+
     def _log_error(self, spark: SparkSession, epoch: int, err: Exception) -> None:
         """Log one FAILED event for the epoch; the error is then raised so the batch is replayed."""
-        event = spark.createDataFrame(
-            [(epoch, "-1", "".join(traceback.format_exception(err))[-20000:], "process",
-              STATUS_FAILED, self.stream_id, "process", TRACKER_INDEX)],
-            "epoch BIGINT, error_code STRING, trace_logs STRING, function_failed STRING, status INT, "
-            "stream_id STRING, function_name STRING, index_name STRING")
-        event.withColumn("received_at", log_time_text(F.current_timestamp())) \
-             .write.mode("overwrite").parquet(f"{self.outputs.root}/errors/epoch={epoch}")
+        failure = spark.createDataFrame([(str(err), "".join(traceback.format_exception(err)))],
+                                        "error_text STRING, trace STRING")
+        code, name = classify_error(F.col("error_text"))
+        event = failure.select(
+            code.alias("error_code"), F.when(code == "-1", F.col("trace")).otherwise(name).alias("trace_logs"),
+            F.lit("process").alias("function_failed"), F.lit(STATUS_FAILED).alias("status"),
+            F.lit(self.stream_id).alias("stream_id"), F.lit("process").alias("function_name"),
+            F.lit(TRACKER_INDEX).alias("index_name"), log_time_text(F.current_timestamp()).alias("received_at"))
+        event.write.mode("overwrite").parquet(f"{self.outputs.root}/errors/epoch={epoch}")
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self.process)
@@ -112,3 +129,9 @@ class RideStreamJob:
 def read_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Read one of the job's tables back (all epochs)."""
     return spark.read.parquet(root).drop("epoch")
+
+
+def latest_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Read alerts, emails, metrics or log events back: the last report of each landing hour."""
+    last = F.max("epoch").over(Window.partitionBy("batch_id"))
+    return spark.read.parquet(root).withColumn("_last", last).filter("epoch = _last").drop("epoch", "_last")

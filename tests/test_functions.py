@@ -9,11 +9,11 @@ from ridepulse.functions.times import batch_id, duration_minutes, ride_time
 def test_ride_time_accepts_only_the_strict_layout(spark):
     texts = ["2024-01-01T10:00:00", "2024-01-01 10:00:00.123456", "2024-02-30T10:00:00",
              "2024-01-01T10:00:00.1234567", "2024-01-01", "bad", "", None, "2024-1-01T10:00:00",
-             "2024-01-01  10:00:00", "2024-02-29T23:59:59.5"]
+             "2024-01-01  10:00:00", "2024-02-29T23:59:59.5", "2024-01-01T10:00:00\n"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(ride_time(F.col("s"))).collect()]
     assert got == [dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 10, 0, 0, 123456), None,
-                   None, None, None, None, None, None, None, dt.datetime(2024, 2, 29, 23, 59, 59, 500000)]
+                   None, None, None, None, None, None, None, dt.datetime(2024, 2, 29, 23, 59, 59, 500000), None]
 
 
 def test_duration_truncates_each_time_to_the_second(spark):
@@ -38,7 +38,7 @@ def test_error_classification(spark):
     assert got == [("113", "TRACK_REPORTER_NOT_FOUND"), (" 113", "TRACK_REPORTER_NOT_FOUND"),
                    ("107", "ERROR_LOADING_BOTO3"), ("+107", "ERROR_LOADING_BOTO3"),
                    ("0113", "TRACK_REPORTER_NOT_FOUND"), ("-1", "113.0"), ("-1", "-5"), ("-1", "20000"),
-                   ("-1", "boom"), ("-1", ""), ("-1", None), ("113\n", "TRACK_REPORTER_NOT_FOUND")]
+                   ("-1", "boom"), ("-1", ""), ("-1", None), ("-1", "113\n")]
 
 
 def test_status_names(spark):
