@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
-_ROWS_PER_BUCKET = 50_000
+_ROWS_PER_BUCKET = 2_000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5, cycle: int = 100) -> DataFrame:
