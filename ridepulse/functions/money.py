@@ -15,11 +15,3 @@ def exact_sum_rounded(amount: Column) -> Column:
 def round_cents(amount: Column) -> Column:
     """One amount rounded half-to-even to 2 places via its decimal value; null stays null."""
     return F.bround(amount.cast(MONEY_DECIMAL), 2).cast("double")
-
-
-def exact_add_rounded(amounts: list[Column]) -> Column:
-    """Exact decimal sum of several amounts in one row, rounded half-to-even to 2 places; DOUBLE."""
-    total = amounts[0].cast(MONEY_DECIMAL)
-    for a in amounts[1:]:
-        total = total + a.cast(MONEY_DECIMAL)
-    return F.bround(total, 2).cast("double")

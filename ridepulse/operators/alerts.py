@@ -8,9 +8,11 @@ so new rules need no code.  A null predicate value is no match.
 
 from __future__ import annotations
 
+import re
+import traceback
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.times import log_time_text
 from ..schemas import STATUS_SUCCESS, STATUS_TRIGGERED, TRACKER_INDEX
@@ -177,3 +179,19 @@ def backtest(rides: DataFrame, predicate: str) -> DataFrame:
         F.count(F.lit(1)).alias("rides"), F.count_if(F.coalesce(F.expr(predicate), F.lit(False))).alias("hits"))
     return batches.groupBy("landing_date").agg(
         F.sum("rides").alias("rides"), F.sum("hits").alias("hits"), F.count_if(F.col("hits") > 0).alias("alerts"))
+
+
+def step_events(spark: SparkSession, steps: list[str], stream_id: str) -> DataFrame:
+    """One SUCCESS progress event per finished preprocessing step."""
+    rows = [(i, f"Preprocessing step {name} finished successfully.") for i, name in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, "step INT, message STRING").withColumns({
+        "batch_id": F.lit(None).cast("bigint"), "status": F.lit(STATUS_SUCCESS), "stream_id": F.lit(stream_id),
+        "received_at": log_time_text(F.current_timestamp())})
+
+
+def failure(spark: SparkSession, stream_id: str, function: str, error: Exception, batch: str = "") -> DataFrame:
+    """A raised error as a raw job failure: its code if its text is one, else the whole trace."""
+    text = str(error) if re.fullmatch(r" *[+-]?\d+ *", str(error)) else "".join(traceback.format_exception(error))
+    return spark.createDataFrame([(f"{stream_id}/{function}/{batch}", stream_id, function, text)],
+                                 "failure_id STRING, stream_id STRING, function_name STRING, error_text STRING"
+                                 ).withColumn("failed_at", F.current_timestamp())

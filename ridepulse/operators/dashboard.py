@@ -17,8 +17,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.money import MONEY_DECIMAL, exact_sum_rounded, round_cents
+from ..functions.times import batch_id
 from ..schemas import ROUTE_KEY
-from .upsert import conform, win_order, resolve_by_route, storable_rows
+from .upsert import conform, resolve_by_route, storable_rows, win_order, with_tie_break
 
 DEFAULT_AS_OF = dt.date(2024, 2, 15)
 
@@ -87,7 +88,7 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
     """Headline figures for every drop-off day, each as the table stood at the end of that day."""
     days = (enriched_with_batch.select(dropoff_date().alias("as_of"))
             .filter(F.col("as_of").isNotNull()).distinct())
-    rows = conform(storable_rows(enriched_with_batch)).withColumn("d", dropoff_date())
+    rows = with_tie_break(conform(storable_rows(enriched_with_batch))).withColumn("d", dropoff_date())
 
     # Best row per (key, day); null-dated rows form their own candidate per key.
     per_day = Window.partitionBy(*ROUTE_KEY, "d").orderBy(*win_order())
@@ -131,3 +132,28 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
         F.coalesce("total_distance", F.lit(0.0)).cast("double").alias("total_distance"),
         F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"),
         F.coalesce("all_trips_count", F.lit(0)).cast("bigint").alias("all_trips_count"))
+
+
+def revenue_restatement(enriched_with_batch: DataFrame) -> DataFrame:
+    """Each drop-off day's revenue as the route-keyed table had it at the day's close, and as it has it now.
+
+    The best row of a key's micro-batch stands in the table until the key's next micro-batch, so one look
+    at that next batch tells whether a row stood at its day's close and whether it still stands.
+    """
+    rows = with_tie_break(conform(storable_rows(enriched_with_batch))).withColumn("dropoff_date", dropoff_date())
+    days = rows.select("dropoff_date").filter(F.col("dropoff_date").isNotNull()).distinct()
+    in_batch = Window.partitionBy(*ROUTE_KEY, "batch_id").orderBy(*win_order())
+    stood = rows.withColumn("_place", F.row_number().over(in_batch)).filter("_place = 1").withColumns({
+        "next_batch": F.lead("batch_id").over(Window.partitionBy(*ROUTE_KEY).orderBy("batch_id")),
+        "closing_batch": batch_id(F.date_add("dropoff_date", 1).cast("timestamp_ntz"))})
+    current = F.col("next_batch").isNull()
+    in_time = F.col("batch_id") < F.col("closing_batch")
+    reported = in_time & (current | (F.col("next_batch") >= F.col("closing_batch")))
+    figures = stood.filter(F.col("dropoff_date").isNotNull()).groupBy("dropoff_date").agg(
+        F.count_if(reported).alias("reported_rides"),
+        exact_sum_rounded(F.when(reported, F.col("total_amount"))).alias("reported_amount"),
+        F.count_if(current).alias("current_rides"),
+        exact_sum_rounded(F.when(current, F.col("total_amount"))).alias("current_amount"),
+        F.count_if(current & ~in_time).alias("added_rides"),
+        F.count_if(reported & ~current).alias("removed_rides"))
+    return days.join(figures, "dropoff_date", "left").na.fill(0)

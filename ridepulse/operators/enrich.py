@@ -7,12 +7,12 @@ rides, exactly as a plain join does; unknown or null ids get a null name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.times import duration_minutes, ride_time
-from ..schemas import ENRICHED_FIELDS
+from ..schemas import ENRICHED_FIELDS, ENRICHMENT
 
 
 def zone_names(zones: DataFrame) -> DataFrame:
@@ -31,6 +31,17 @@ def role_lookups(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pickup, dropoff
 
 
+def with_zones_and_times(rides: DataFrame, zones: DataFrame,
+                         lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """All columns of the rides with both times parsed, then zone names and trip duration."""
+    pickup, dropoff = lookups or role_lookups(zones)
+    joined = (rides.join(pickup, "PULocationID", "left")
+                   .join(dropoff, "DOLocationID", "left"))
+    typed = joined.withColumns({c: ride_time(F.col(c)) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")})
+    duration = duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return typed.withColumn("trip_duration", duration).select(*rides.columns, *ENRICHMENT)
+
+
 def enrich(rides: DataFrame, zones: DataFrame, keep: Iterable[str] = (),
            lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Enriched rides: the 23 ride fields with parsed times, zone names and trip duration.
@@ -38,19 +49,4 @@ def enrich(rides: DataFrame, zones: DataFrame, keep: Iterable[str] = (),
     ``keep`` names extra input columns (such as landing attributes) carried after the
     enriched ones.  ``lookups`` lets a caller reuse the role lookups.
     """
-    pickup, dropoff = lookups or role_lookups(zones)
-    joined = (rides.join(pickup, "PULocationID", "left")
-                   .join(dropoff, "DOLocationID", "left"))
-    pu = ride_time(F.col("tpep_pickup_datetime"))
-    do = ride_time(F.col("tpep_dropoff_datetime"))
-    typed = joined.withColumns({"tpep_pickup_datetime": pu, "tpep_dropoff_datetime": do})
-    typed = typed.withColumn("trip_duration", duration_minutes(F.col("tpep_pickup_datetime"),
-                                                               F.col("tpep_dropoff_datetime")))
-    return typed.select(*ENRICHED_FIELDS, *keep)
-
-
-def transform_chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Apply preprocessing steps in order; further steps are plain DataFrame functions."""
-    for step in steps:
-        df = df.transform(step)
-    return df
+    return with_zones_and_times(rides, zones, lookups).select(*ENRICHED_FIELDS, *keep)

@@ -17,21 +17,32 @@ from ..schemas import ENRICHED_FIELDS, INTEGER_FIELDS, ROUTE_KEY
 
 NULL_KEY_FIELDS = ["user_id", "PULocationID", "DOLocationID"]
 
-# Stored columns that break remaining ties, so resolution is deterministic even between rows
-# that agree on the whole winning order but differ elsewhere.
-TIE_BREAK = ["user_id", "dolocationid", "pulocationid", "ratecodeid", "vendorid", "congestion_surcharge",
-             "extra", "fare_amount", "improvement_surcharge", "mta_tax", "passenger_count", "payment_type",
-             "platform", "room", "stage", "store_and_fwd_flag", "tip_amount", "tolls_amount", "total_amount",
-             "tpep_pickup_datetime", "trip_distance", "trip_duration"]
+# Stored columns that break ties which the winning order leaves: as they are, and in millionths.
+TIE_BREAK = ["user_id", "dolocationid", "pulocationid", "ratecodeid", "vendorid", "passenger_count", "payment_type",
+             "platform", "room", "stage", "store_and_fwd_flag"]
+TIE_BREAK_AMOUNTS = ["congestion_surcharge", "extra", "fare_amount", "improvement_surcharge", "mta_tax", "tip_amount",
+                     "tolls_amount", "total_amount", "trip_distance"]
+
+
+def with_tie_break(rows: DataFrame) -> DataFrame:
+    """Add ``tie_break``, a digest of the columns that the winning order leaves out.
+
+    It makes resolution deterministic between rows that agree on the whole winning order, and lets a
+    report shuffle and sort the digest instead of every column.  Any SQL engine computes the same digest.
+    """
+    parts = [F.col(c) for c in TIE_BREAK] + [F.unix_micros("tpep_pickup_datetime")]
+    parts += [F.floor(F.col(c) * 1_000_000 + 0.5) for c in TIE_BREAK_AMOUNTS]
+    return rows.withColumn("tie_break", F.md5(F.concat_ws(",", *[F.coalesce(p.cast("string"), F.lit("?")) for p in parts])))
 
 
 def win_order() -> list:
-    """Winning order among rows that share a key, then deterministic tie-breaks."""
+    """Winning order among rows that share a key; the rows come from ``with_tie_break``."""
     return [F.col("batch_id").desc_nulls_last(),
             F.col("tpep_dropoff_datetime").desc_nulls_last(),
             F.col("generated_id").desc_nulls_last(),
             F.col("pulocationname").asc_nulls_last(),
-            F.col("dolocationname").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+            F.col("dolocationname").asc_nulls_last(),
+            F.col("tie_break")]
 
 
 def with_batch_id(df: DataFrame, landed_at: str = "landed_at") -> DataFrame:
@@ -39,10 +50,6 @@ def with_batch_id(df: DataFrame, landed_at: str = "landed_at") -> DataFrame:
     return df.withColumn("batch_id", batch_id(F.col(landed_at)))
 
 
-def has_null_key(df: DataFrame) -> F.Column:
-    return F.greatest(*[F.col(c).isNull() for c in NULL_KEY_FIELDS])
-
-
 def null_key_reason() -> F.Column:
     """The null key fields in the order user_id, PULocationID, DOLocationID, joined by ','."""
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in NULL_KEY_FIELDS])
@@ -75,7 +82,7 @@ def latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """One row per key from the conformed batch log, chosen by the table's winning order."""
     w = Window.partitionBy(*key).orderBy(*win_order())
     stored = [c.lower() for c in ENRICHED_FIELDS]
-    return (log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return (with_tie_break(log).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
                .select(*stored))
 
 

@@ -27,8 +27,17 @@ enriched AS (
 ENRICHED_RIDES_SQL = ENRICHED_ROWS + """
 SELECT * EXCLUDE (batch_id) FROM enriched"""
 
+# One text over the columns that the winning order leaves out; amounts and distances count in millionths.
+_TIE_BREAK = ", ".join(
+    [f"coalesce(CAST({c} AS VARCHAR), '?')" for c in (
+        "user_id", "dolocationid", "pulocationid", "ratecodeid", "vendorid", "passenger_count", "payment_type",
+        "platform", "room", "stage", "store_and_fwd_flag", "epoch_us(tpep_pickup_datetime)")]
+    + [f"coalesce(CAST(TRY_CAST(floor({c} * 1000000 + 0.5) AS BIGINT) AS VARCHAR), '?')" for c in (
+        "congestion_surcharge", "extra", "fare_amount", "improvement_surcharge", "mta_tax", "tip_amount",
+        "tolls_amount", "total_amount", "trip_distance")])
+
 _CONFORMED = """,
-conformed AS (
+typed AS (
   SELECT TRY_CAST(user_id AS INT) AS user_id, TRY_CAST(DOLocationID AS INT) AS dolocationid,
          TRY_CAST(PULocationID AS INT) AS pulocationid, TRY_CAST(RatecodeID AS INT) AS ratecodeid,
          TRY_CAST(VendorID AS INT) AS vendorid, congestion_surcharge, extra, fare_amount, generated_id,
@@ -38,15 +47,11 @@ conformed AS (
          trip_distance, PULocationName AS pulocationname, DOLocationName AS dolocationname,
          trip_duration, batch_id
   FROM enriched {where}
-)"""
+),
+conformed AS (SELECT *, md5(concat_ws(',', """ + _TIE_BREAK + """)) AS tie_break FROM typed)"""
 
 _WIN_ORDER = ("batch_id DESC, tpep_dropoff_datetime DESC NULLS LAST, generated_id DESC NULLS LAST, "
-              "pulocationname ASC NULLS LAST, dolocationname ASC NULLS LAST, " + ", ".join(
-                  f"{c} ASC NULLS LAST" for c in [
-                      "user_id", "dolocationid", "pulocationid", "ratecodeid", "vendorid", "congestion_surcharge",
-                      "extra", "fare_amount", "improvement_surcharge", "mta_tax", "passenger_count", "payment_type",
-                      "platform", "room", "stage", "store_and_fwd_flag", "tip_amount", "tolls_amount",
-                      "total_amount", "tpep_pickup_datetime", "trip_distance", "trip_duration"]))
+              "pulocationname ASC NULLS LAST, dolocationname ASC NULLS LAST, tie_break")
 
 _WIN_ORDER_C = ", ".join("c." + x.strip() for x in _WIN_ORDER.split(","))
 

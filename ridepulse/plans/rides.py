@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import alerts as A
-from ..operators import analytics, approx, dashboard, model, quality, upsert
+from ..operators import analytics, approx, dashboard, forecast, model, preprocess, quality, tracker_log, upsert
 from ..operators.enrich import enrich
-from ..session import new_output_dir
+from ..operators.tracking import error_events
+from ..session import new_output_dir, tracker_log_dir
 from ..sources.tables import read_landing, read_zones, zone_table as _zone_table
 
 DEFAULT_RECIPIENTS = "ops@example.com,alerts@example.com"
@@ -106,7 +107,9 @@ def _append_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by
 def alert_log_events(spark: SparkSession, tables_dir: str, stream_id: str = DEFAULT_STREAM_ID) -> DataFrame:
     """Raised alerts as TRIGGERED tracker events, appended to the tracker log."""
     events = A.alert_events(A.batch_alerts(enriched_landing(spark, tables_dir)), stream_id)
-    return _append_and_read(spark, events, "tracker_log_alerts", "index_name")
+    log_dir = tracker_log_dir(spark, tables_dir)
+    tracker_log.append(tracker_log.alerts(events), log_dir)
+    return tracker_log.read(spark, log_dir, tracker_log.ALERT).select(*events.columns)
 
 
 def email_outbox(spark: SparkSession, tables_dir: str, recipients: str = DEFAULT_RECIPIENTS) -> DataFrame:
@@ -118,7 +121,9 @@ def email_outbox(spark: SparkSession, tables_dir: str, recipients: str = DEFAULT
 def progress_log_events(spark: SparkSession, tables_dir: str, stream_id: str = DEFAULT_STREAM_ID) -> DataFrame:
     """Three progress events per completed micro-batch, appended to the tracker log."""
     events = A.progress_events(enriched_landing(spark, tables_dir), stream_id)
-    return _append_and_read(spark, events, "tracker_log_progress", "index_name")
+    log_dir = tracker_log_dir(spark, tables_dir)
+    tracker_log.append(tracker_log.progress(events), log_dir)
+    return tracker_log.read(spark, log_dir, tracker_log.PROGRESS).filter("batch_id IS NOT NULL").select(*events.columns)
 
 
 def rejected_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,3 +303,37 @@ def duration_model(spark: SparkSession, tables_dir: str, split: dt.date = model.
     fitted = model.fit(train.cache())
     fitted.write().overwrite().save(new_output_dir(spark, "duration_model"))
     return model.score(fitted, test)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's revenue as reported when the day closed beside its revenue now."""
+    return dashboard.revenue_restatement(enriched_landing(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str, start: dt.datetime = forecast.DEFAULT_START,
+                         split: dt.datetime = forecast.DEFAULT_SPLIT, end: dt.datetime = forecast.DEFAULT_END) -> DataFrame:
+    """Learn each pickup zone's hourly demand from ``start`` to ``split``, save the model, and forecast until ``end``."""
+    demand = hourly_zone_demand(spark, tables_dir)
+    model_dir = new_output_dir(spark, "zone_demand_model")
+    forecast.fit_rates(forecast.between(demand, start, split), (split - start).days).write.parquet(model_dir)
+    return forecast.forecast(spark.read.parquet(model_dir), demand, split, end)
+
+
+def configured_preprocessing(spark: SparkSession, tables_dir: str, steps: list[preprocess.Step] | None = None,
+                             log_dir: str | None = None, stream_id: str = DEFAULT_STREAM_ID) -> DataFrame:
+    """Landed rides after an ordered list of preprocessing steps, written and read back.
+
+    Each finished step is logged as a success; a failing one is logged by name and fails the job.
+    """
+    steps = preprocess.default_steps(read_zones(spark, tables_dir)) if steps is None else steps
+    log_dir = log_dir or f"{new_output_dir(spark, 'preprocessing_log')}"
+    landing, out = read_landing(spark, tables_dir), new_output_dir(spark, "preprocessed_rides")
+    try:
+        rides = preprocess.run_steps(landing, steps)
+        rides.write.parquet(out)
+    except Exception as error:
+        failed = error.step if isinstance(error, preprocess.StepFailed) else preprocess.failing_step(landing, steps)
+        tracker_log.append(tracker_log.errors(error_events(A.failure(spark, stream_id, failed or "write", error))), log_dir)
+        raise
+    tracker_log.append(tracker_log.progress(A.step_events(spark, [s.name for s in steps], stream_id)), log_dir)
+    return spark.read.schema(rides.schema).parquet(out)

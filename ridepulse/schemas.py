@@ -2,6 +2,15 @@
 
 from pyspark.sql import types as T
 
+_TYPES = {"INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "STRING": T.StringType(),
+          "TIMESTAMP": T.TimestampType()}
+
+
+def table_schema(columns: str) -> T.StructType:
+    """A schema from ``name TYPE`` pairs; unlike Spark's own parser it needs no running session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in columns.split(","))])
+
+
 # The 23 raw ride fields, in the order the producer's stream schema declares them.
 RIDE_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()),
@@ -30,11 +39,20 @@ RIDE_SCHEMA = T.StructType([
 ])
 RIDE_FIELDS = [f.name for f in RIDE_SCHEMA.fields]
 
+# Columns of the historical trip export and of the zone lookup.
+SEED_SCHEMA = table_schema(
+    "VendorID BIGINT, tpep_pickup_datetime STRING, tpep_dropoff_datetime STRING, passenger_count DOUBLE, "
+    "trip_distance DOUBLE, RatecodeID DOUBLE, store_and_fwd_flag STRING, PULocationID BIGINT, DOLocationID BIGINT, "
+    "payment_type BIGINT, fare_amount DOUBLE, extra DOUBLE, mta_tax DOUBLE, tip_amount DOUBLE, tolls_amount DOUBLE, "
+    "improvement_surcharge DOUBLE, total_amount DOUBLE, congestion_surcharge DOUBLE")
+ZONE_SCHEMA = table_schema("LocationID INT, Borough STRING, Zone STRING, service_zone STRING")
+
 # Landed files carry two attributes of the file besides the ride.
 LANDING_FIELDS = RIDE_FIELDS + ["file_name", "landed_at"]
 
 # Enrichment appends these three columns to the ride fields.
-ENRICHED_FIELDS = RIDE_FIELDS + ["PULocationName", "DOLocationName", "trip_duration"]
+ENRICHMENT = ["PULocationName", "DOLocationName", "trip_duration"]
+ENRICHED_FIELDS = RIDE_FIELDS + ENRICHMENT
 
 # Integer-typed ride fields; the keyed ride table stores them as 32-bit INT.
 INTEGER_FIELDS = ["user_id", "DOLocationID", "PULocationID", "RatecodeID", "VendorID",

@@ -7,10 +7,13 @@ folder, which later jobs of the same application share.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -35,3 +38,18 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared root for one job's output."""
     return f"{shared_root(spark)}/ridepulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def tracker_log_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the jobs over one folder of tables keep their common tracker log, run after run."""
+    return f"{shared_root(spark)}/ridepulse/tracker_log/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A Parquet table that a job keeps at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import LANDING_FIELDS
 
@@ -28,12 +29,13 @@ def zone_table(zones: DataFrame) -> DataFrame:
                         F.col("Zone").cast("string").alias("Zone"))
 
 
-def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Zone lookup exported as a header CSV; only id and name are kept, typed by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return zone_table(raw)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files with a header line as typed columns, found by header name in any order.
 
-
-def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Historical trip export as a header CSV, read with the export's declared schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    Quotes inside quoted text are doubled.  An empty field is null and ``""`` is empty text; blanks and line
+    breaks inside quotes are kept.  A value that does not fit its type is an error.
+    """
+    # An empty field is read as the null marker, here a text that no CSV file holds, so that "" stays a text.
+    text = (spark.read.option("header", True).option("nullValue", "\u0000").option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

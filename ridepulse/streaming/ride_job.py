@@ -4,8 +4,9 @@ table, raise alerts and log progress, metrics and errors.
 Each trigger is handled by ``foreachBatch``.  Rows carry the micro-batch id of their
 landing hour, so alerts and upsert order are the same however many landing hours one trigger
 picks up.  A landing hour that spans several triggers is reported again by each, with the counts of
-all of them; ``latest_outputs`` reads the last report.  Every sink writes the epoch's own folder in overwrite mode, so a replayed epoch
-replaces its earlier output and a restart on the same checkpoint adds nothing twice.  The
+all of them; ``latest_outputs`` reads the last report.  Every table has a folder
+per epoch, which a replay of the epoch replaces, and the tracker log takes only events that it lacks, so a
+restart on the same checkpoint adds nothing twice.  The
 batch is persisted once, all rules and the batch size come from one aggregate, and the
 persisted batch is released when the epoch ends.
 """
@@ -13,23 +14,25 @@ persisted batch is released when the epoch ends.
 from __future__ import annotations
 
 import time
-import traceback
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.codes import classify_error
-from ..functions.times import log_time_text
 from ..operators import alerts as A
-from ..operators import upsert
+from ..operators import tracker_log, upsert
 from ..operators.enrich import enrich, role_lookups
-from ..schemas import STATUS_FAILED, TRACKER_INDEX
+from ..operators.preprocess import Step, StepFailed, run_steps
+from ..operators.tracking import error_events
 
 
 @dataclass
 class RideStreamOutputs:
-    """Folders the job writes, one per table; each holds ``epoch=N`` sub-folders."""
+    """Folders the job writes, one per table; each but the tracker log holds ``epoch=N`` sub-folders.
+
+    ``log_dir`` names a tracker log shared with other jobs.
+    """
     root: str
+    log_dir: str | None = None
 
     @property
     def rides(self) -> str: return f"{self.root}/ride_log"
@@ -40,7 +43,7 @@ class RideStreamOutputs:
     @property
     def alerts(self) -> str: return f"{self.root}/alerts"
     @property
-    def tracker(self) -> str: return f"{self.root}/tracker_log"
+    def tracker(self) -> str: return self.log_dir or f"{self.root}/tracker_log"
     @property
     def emails(self) -> str: return f"{self.root}/email_outbox"
     @property
@@ -56,17 +59,23 @@ class RideStreamJob:
     stream_id: str
     recipients: str
     rules: list = field(default_factory=A.default_rules)
+    steps: list[Step] | None = None  # preprocessing before rules and storage; its rows keep landed_at
 
     def __post_init__(self):
-        self._lookups = role_lookups(self.zones)
+        lookups = role_lookups(self.zones)
+        if self.steps is None:
+            self.steps = [Step("enrich", lambda rides: enrich(rides, self.zones, ["landed_at"], lookups))]
 
     def _write(self, df: DataFrame, root: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         started = time.time()
-        rows = enrich(batch, self.zones, keep=["landed_at"], lookups=self._lookups)
-        rows = upsert.with_batch_id(rows).drop("landed_at").persist()
+        try:
+            rows = upsert.with_batch_id(run_steps(batch, self.steps)).drop("landed_at").persist()
+        except Exception as err:
+            self._log_error(batch.sparkSession, epoch, err)
+            raise
         try:
             logged_at = F.current_timestamp()
             self._write(upsert.conform(upsert.storable_rows(rows)), self.outputs.rides, epoch)
@@ -79,13 +88,9 @@ class RideStreamJob:
             events = A.alert_events(alerts, self.stream_id, logged_at)
             metrics = A.batch_metrics(counts, alerts, counts.select("batch_id", "duration"))
             self._write(metrics, self.outputs.metrics, epoch)
-            log = (progress.unionByName(events, allowMissingColumns=True)
-                   .unionByName(metrics.select("batch_id", "message", "length", "alerts", "duration",
-                                               F.lit(self.stream_id).alias("stream_id"),
-                                               log_time_text(logged_at).alias("received_at"),
-                                               F.lit(TRACKER_INDEX).alias("index_name")),
-                                allowMissingColumns=True))
-            self._write(log, self.outputs.tracker, epoch)
+            log = (tracker_log.progress(progress).unionByName(tracker_log.alerts(events))
+                   .unionByName(tracker_log.metrics(metrics, self.stream_id)))
+            tracker_log.append(log, self.outputs.tracker)
             counts.unpersist()
             alerts.unpersist()
         except Exception as err:
@@ -109,15 +114,9 @@ class RideStreamJob:
 
     def _log_error(self, spark: SparkSession, epoch: int, err: Exception) -> None:
         """Log one FAILED event for the epoch; the error is then raised so the batch is replayed."""
-        failure = spark.createDataFrame([(str(err), "".join(traceback.format_exception(err)))],
-                                        "error_text STRING, trace STRING")
-        code, name = classify_error(F.col("error_text"))
-        event = failure.select(
-            code.alias("error_code"), F.when(code == "-1", F.col("trace")).otherwise(name).alias("trace_logs"),
-            F.lit("process").alias("function_failed"), F.lit(STATUS_FAILED).alias("status"),
-            F.lit(self.stream_id).alias("stream_id"), F.lit("process").alias("function_name"),
-            F.lit(TRACKER_INDEX).alias("index_name"), log_time_text(F.current_timestamp()).alias("received_at"))
-        event.write.mode("overwrite").parquet(f"{self.outputs.root}/errors/epoch={epoch}")
+        failed = err.step if isinstance(err, StepFailed) else "process"
+        failure = A.failure(spark, self.stream_id, failed, err, f"epoch={epoch}")
+        tracker_log.append(tracker_log.errors(error_events(failure)), self.outputs.tracker)
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self.process)

@@ -1,5 +1,10 @@
+import datetime as dt
+import os
+
+import pytest
 from pyspark.sql import Window, functions as F
 
+from ridepulse.functions.rows import row_hash
 from ridepulse.operators import upsert
 from ridepulse.plans import ingest, rides, streams, tracking
 from ridepulse.schemas import LANDING_FIELDS
@@ -48,26 +53,25 @@ def test_progress_events_three_per_batch(spark, data_dir):
     assert per.filter((F.col("n") != 3) | (F.size("s") != 3)).count() == 0
 
 
-def test_stream_dedup_matches_brute_force(spark, data_dir):
-    tables = f"{data_dir}/odd"
-    got = streams.stream_dedup_rides(spark, tables)
-    landing = spark.read.parquet(f"{tables}/trip_landing.parquet").select(*LANDING_FIELDS)
+@pytest.mark.parametrize("files", [1, 12])
+def test_stream_dedup_matches_brute_force(spark, data_dir, tmp_path, files):
+    # Landed rides as files that arrived in landing order, five to a trigger.
+    folder = tmp_path / "trip_landing.parquet"
+    landing = spark.read.parquet(f"{data_dir}/odd/trip_landing.parquet").select(*LANDING_FIELDS)
+    landing.repartitionByRange(files, "landed_at").write.parquet(str(folder))
+    for k, path in enumerate(sorted(folder.glob("*.parquet"))):
+        os.utime(path, (1704103200 + k * 60,) * 2)
+    got = streams.stream_dedup_rides(spark, str(tmp_path), files_per_trigger=5)
+
     # Brute force: walk each id's landings in time order and keep those past the horizon.
-    kept = []
-    by_id = {}
-    for r in landing.filter(F.col("generated_id").isNotNull()).orderBy("generated_id", "landed_at").collect():
-        by_id.setdefault(r.generated_id, []).append(r)
-    for rows_ in by_id.values():
-        last = None
-        for r in rows_:
-            if last is None or (r.landed_at - last).total_seconds() > 24 * 3600:
-                kept.append(r)
-                last = r.landed_at
-    expected = spark.createDataFrame(kept, landing.schema).unionByName(
-        landing.filter(F.col("generated_id").isNull()))
-    assert got.count() == expected.count()
-    key = ["generated_id", "landed_at"]
-    assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
+    kept, last = [], {}
+    for r in landing.filter("generated_id IS NOT NULL").orderBy("landed_at", row_hash(LANDING_FIELDS)).collect():
+        before = last.get(r.generated_id)
+        if before is None or r.landed_at - before > dt.timedelta(hours=24):
+            kept.append(r)
+            last[r.generated_id] = r.landed_at
+    expected = spark.createDataFrame(kept, landing.schema).unionByName(landing.filter("generated_id IS NULL"))
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
 def test_stream_tracker_store_equals_batch(spark, data_dir):
