@@ -102,6 +102,18 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
     cand = cand.withColumn("_best", F.min("_rank").over(running))
     today = cand.filter(F.col("d").isNotNull() & (F.col("_rank") == F.col("_best")))
 
+    first_seen = cand.groupBy(*ROUTE_KEY).agg(
+        F.when(F.max(F.col("d").isNull()), F.lit(None).cast("date"))
+         .otherwise(F.min("d")).alias("e"))
+    return _figures_by_day(days, today, first_seen)
+
+
+def _figures_by_day(days: DataFrame, today: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """Headline figures for every ``as_of`` in days; a day without rows gives zeros.
+
+    today holds each day's rows (day ``d``), first_seen the day ``e`` since when each key is in the table
+    (null: always).
+    """
     figures = today.groupBy(F.col("d").alias("as_of")).agg(
         F.count_distinct("user_id").alias("total_count"),
         exact_sum_rounded(F.col("total_amount")).alias("total_amount"),
@@ -109,9 +121,6 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("all_trips_count"))
 
     # A rider is new on D when every key of theirs present by D has its winner dated D.
-    first_seen = cand.groupBy(*ROUTE_KEY).agg(
-        F.when(F.max(F.col("d").isNull()), F.lit(None).cast("date"))
-         .otherwise(F.min("d")).alias("e"))
     starts = first_seen.groupBy("user_id", "e").agg(F.count(F.lit(1)).alias("n_keys"))
     today_keys = today.groupBy("user_id", "d").agg(F.count(F.lit(1)).alias("n_today"))
     events = (starts.select("user_id", F.col("e").alias("d"), "n_keys",
@@ -134,6 +143,24 @@ def daily_kpis(enriched_with_batch: DataFrame) -> DataFrame:
         F.coalesce("all_trips_count", F.lit(0)).cast("bigint").alias("all_trips_count"))
 
 
+def best_by_landing_day(rows: DataFrame) -> DataFrame:
+    """The winning row of every route key and ``landing_date``; the rows come from ``with_tie_break``."""
+    same_day = Window.partitionBy(*ROUTE_KEY, "landing_date").orderBy(*win_order())
+    return rows.withColumn("_place", F.row_number().over(same_day)).filter("_place = 1").drop("_place")
+
+
+def landing_day_kpis(days: DataFrame, best: DataFrame) -> DataFrame:
+    """Headline figures for every ``as_of`` in days, over the table of rides landed by the end of that day.
+
+    Later landings win, so a key's best row of one landing day stands until the key's next landing day.  It
+    is one of today's rows on its drop-off date, if it stands then.
+    """
+    by_key = Window.partitionBy(*ROUTE_KEY).orderBy("landing_date")
+    stood = best.withColumns({"d": dropoff_date(), "replaced": F.lead("landing_date").over(by_key)})
+    today = stood.filter((F.col("d") >= F.col("landing_date")) & (F.col("replaced").isNull() | (F.col("d") < F.col("replaced"))))
+    return _figures_by_day(days, today, best.groupBy(*ROUTE_KEY).agg(F.min("landing_date").alias("e")))
+
+
 def revenue_restatement(enriched_with_batch: DataFrame) -> DataFrame:
     """Each drop-off day's revenue as the route-keyed table had it at the day's close, and as it has it now.
 
