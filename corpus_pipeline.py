@@ -24,9 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Of rows that share an id one stays; documents without an id belong to no class and all stay.
+    """
     firsts = near_duplicate_classes(docs).select("class_id").distinct()
-    return docs.join(firsts, docs["doc_id"] == firsts["class_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(firsts, docs["doc_id"] == firsts["class_id"], "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.filter("doc_id IS NULL"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
