@@ -1,8 +1,8 @@
 """Find benchmark items inside training documents, edited copies included.
 
-Runs of three words of each item are its seeds.  The rarer half of an item's seeds, by how many times
-the whole corpus holds them, join items to passages of documents; Smith-Waterman alignment then scores
-how much of the item such a passage holds, with words as letters.
+Runs of three words of each item are its seeds.  Every place where a document holds a seed joins the item
+to the passage around it; Smith-Waterman alignment then scores how much of the item the passage holds,
+with words as letters.  Passages that lack too many of the item's words to reach the threshold are not aligned.
 
 Case and ASCII punctuation do not count.  Items are handled in blocks of bounded size, so a benchmark of
 any size fits.  Null and empty texts and items under three words match nothing, and repeated
@@ -54,51 +54,48 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         self.seed, self.at, self.item = seeds[order], at[order] - self.first[words.row[at[order]]], words.row[at[order]]
 
-    def hits(self, words: Words, names: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word positions and seeds that agree, for the used seeds; equal seeds of several items each count."""
-        seed, own = self.seed[use], np.flatnonzero(use)
+    def hits(self, words: Words, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word positions and seeds that agree; equal seeds of several items each count."""
         at, found = window_names(names, words.first, self.size)
-        low = np.searchsorted(seed, found)
-        held = np.flatnonzero(seed[np.minimum(low, len(seed) - 1)] == found) if len(seed) else np.zeros(0, np.int64)
-        low, high = low[held], np.searchsorted(seed, found[held], "right")
+        low = np.searchsorted(self.seed, found)
+        held = np.flatnonzero(self.seed[np.minimum(low, len(self.seed) - 1)] == found) if len(self.seed) else np.zeros(0, np.int64)
+        low, high = low[held], np.searchsorted(self.seed, found[held], "right")
         many = high - low
         place = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        return np.repeat(at[held], many), own[place]
+        return np.repeat(at[held], many), place
 
-    def matches(self, column: pa.Array, use: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, item and share of the item's words that its best alignment in the text keeps."""
+    def matches(self, column: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and share of the item's words that an alignment in the text keeps, where it is at least `threshold`."""
         words = plain_words(column)
         names, row = words.names, words.row
-        at, seed = self.hits(words, names, use)
-        item, start = self.item[seed], at - self.at[seed]
-        order = np.lexsort((start, row[at], item))
-        item, start, text = item[order], start[order], row[at[order]]
-        found = []
+        at, seed = self.hits(words, names)
+        order = np.argsort(self.item[seed], kind="stable")
+        item, start, text = self.item[seed][order], (at - self.at[seed])[order], row[at[order]]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         padded = np.append(names, np.zeros(1, np.uint64))
-        for one in np.unique(item):
-            mine = np.flatnonzero(item == one)
+        ones, begins = np.unique(item, return_index=True)
+        for one, begin, end in zip(ones, begins, np.searchsorted(item, ones, "right"), strict=True):
             own = self.names[self.first[one] : self.first[one + 1]]
-            reach, region = len(own), (text[mine] * (len(names) + 1 + 2 * len(own)) + start[mine] + len(own))
-            taken, last = [], -reach - 1
-            for k, place in enumerate(region):
-                if place > last + reach:
-                    taken.append(k)
-                    last = place
-            begin, rows = start[mine[taken]], text[mine[taken]]
-            span = begin[:, None] - reach // 2 + np.arange(3 * reach)
+            reach = len(own)
+            # Copies that begin within the same `reach` words lie in one passage.
+            rows, stretch = np.unique(np.stack([text[begin:end], start[begin:end] // reach]), axis=1)
+            span = stretch[:, None] * reach - reach // 2 + np.arange(3 * reach)
             outside = (span < words.first[rows][:, None]) | (span >= words.first[rows + 1][:, None])
-            score = align(own, padded[np.where(outside, len(names), span)]) / reach
+            passages = padded[np.where(outside, len(names), span)]
+            likely = _words_held(own, passages) / reach >= threshold
+            rows, score = rows[likely], align(own, passages[likely]) / reach
+            rows, score = rows[score >= threshold], score[score >= threshold]
             found.append((rows, np.full(len(rows), one), score))
-        return tuple(np.concatenate(parts) for parts in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
+        return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
-def _rarer_half(items: Items, counts: np.ndarray) -> np.ndarray:
-    """Of each item's seeds, those not more frequent than its median seed."""
-    use = np.zeros(len(counts), bool)
-    for one in np.unique(items.item):
-        mine = items.item == one
-        use[mine] = counts[mine] <= np.sort(counts[mine])[(mine.sum() - 1) // 2]
-    return use
+def _words_held(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """How many of the item's words occur in each passage, which no alignment score exceeds."""
+    known, times = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(known, passages), len(known) - 1)
+    held = np.zeros((len(passages), len(known) + 1), bool)
+    held[np.arange(len(passages))[:, None], np.where(known[place] == passages, place, len(known))] = True
+    return held[:, :-1] @ times
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -115,23 +112,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         ids, known = np.array([-1 if r.item_id is None else r.item_id for r in part], np.int64), Items([r.text for r in part], seed_words)
 
-        def count(batches: Iterator[pa.RecordBatch], known: Items = known) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(known.seed), np.int64)
+        def match(batches: Iterator[pa.RecordBatch], known: Items = known, ids: np.ndarray = ids) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                words = plain_words(batch.column("text"))
-                total += np.bincount(known.hits(words, words.names, np.ones(len(total), bool))[1], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "held"])
-
-        counts = np.zeros(len(known.seed), np.int64)
-        for seed, held in rows.select("text").mapInArrow(count, "seed long, held long").groupBy("seed").agg(F.sum("held")).toLocalIterator():
-            counts[seed] = held
-        use = _rarer_half(known, counts)
-
-        def match(batches: Iterator[pa.RecordBatch], known: Items = known, use: np.ndarray = use, ids: np.ndarray = ids) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                row, item, score = known.matches(batch.column("text"), use)
-                row, item, score = (x[score >= threshold] for x in (row, item, score))
+                row, item, score = known.matches(batch.column("text"), threshold)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(ids[item]), pa.array(score)], ["doc_id", "item_id", "overlap"])
 
         matched = rows.mapInArrow(match, "doc_id long, item_id long, overlap double")

@@ -38,3 +38,13 @@ def test_whole_and_edited_copies_are_found_and_others_left_alone(spark, no_docs)
     assert all(r.overlap == 1 for r in found if r.doc_id < 2000)
     assert decontamination.contaminated(no_docs, benchmark).count() == 0
     assert decontamination.contaminated(rows, benchmark.limit(0)).count() == 0
+
+
+def test_parts_are_found_when_no_document_holds_the_whole_item(spark):
+    edited, halved, parted = ([f"{name}{k}" for k in range(20)] for name in "abc")
+    docs = [(0, " ".join("changed" if k in (3, 8, 13, 18) else w for k, w in enumerate(edited))),
+            *((k, " ".join(["before", *halved[:10], "after"])) for k in range(1, 30)),
+            (30, " ".join([*parted[17:], *(f"x{k}" for k in range(200)), *parted[:17]]))]
+    benchmark = spark.createDataFrame([*enumerate(map(" ".join, (edited, halved, parted)))], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(0, 0, 0.6), *((k, 1, 0.5) for k in range(1, 30)), (30, 2, 0.85)}
