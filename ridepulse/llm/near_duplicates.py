@@ -6,9 +6,10 @@ signature, and a coordinate keeps its earliest dart.  Two documents share a coor
 probability equal to their weighted Jaccard similarity.  Documents that agree on a band of coordinates
 are compared exactly, and links of at least the threshold join documents into classes.
 
-A bucket of similar documents is not expanded into pairs.  Its signatures span a few trees of most similar
-members, and only the trees' edges are compared by text.  A bucket too large for one task is dealt into
-parts that share some members; each band deals its buckets anew, so what one part separates others join.
+A bucket of similar documents is first joined along a few trees of most similar members, whose edges are
+compared by text; a bucket too large for one task is dealt into parts for this.  Most buckets are one class
+then.  In the others, every pair of members of different classes whose signatures do not rule out a link is
+compared as well, so a class is never split for want of a comparison.
 
 Texts with fewer than five words are one run; empty and null texts are copies of each other; repeated
 rows are copies, and a row without an id is left out.
@@ -121,6 +122,15 @@ def signed(docs: DataFrame, doc_id: str, text: str, run: int, bands: int, rows:
     return named.mapInArrow(sign, "doc_id long, digest string, bands array<long>, mark binary")
 
 
+def _least_alike(threshold: float, coordinates: int) -> float:
+    """The share of equal coordinates below which a similarity of `threshold` is ruled out (four standard errors)."""
+    return threshold - 4 * np.sqrt(threshold * (1 - threshold) / coordinates)
+
+
+def _marks(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+
+
 def candidates(signatures: DataFrame, threshold: float, part_size: int = 1000, shared: int = 32, trees: int = 3) -> DataFrame:
     """Pairs (a, b) of doc_ids to compare, from rows of doc_id, bands and mark."""
     entries = signatures.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -133,35 +143,72 @@ def candidates(signatures: DataFrame, threshold: float, part_size: int = 1000, s
     dealt = dealt.join(signatures.select("doc_id", "mark").hint("merge"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        ends = np.array(nearest_trees(marks, threshold - 4 * np.sqrt(threshold * (1 - threshold) / marks.shape[1]), trees), np.int64).reshape(-1, 2)
+        marks = _marks(table)
+        ends = np.array(nearest_trees(marks, _least_alike(threshold, marks.shape[1]), trees), np.int64).reshape(-1, 2)
         ids = table.column("doc_id").to_numpy()
         return pa.table({"a": ids[ends].min(axis=1), "b": ids[ends].max(axis=1)})
 
     return full.filter("held = 2").select("a", "b").union(dealt.groupBy("band", "key", "part").applyInArrow(compare, "a long, b long")).distinct()
 
 
-def linked(pairs: DataFrame, texts: DataFrame, run: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose texts (doc_id, text) are at least `threshold` similar."""
+def candidates_between(signatures: DataFrame, roots: DataFrame, threshold: float, part_size: int = 1000) -> DataFrame:
+    """Every pair (a, b) of a bucket that may be linked and whose classes differ; roots has the class of each id that is not its own.
+
+    The members of a large bucket are dealt into lots, and each two lots meet in a group of their own.
+    """
+    known = signatures.join(roots.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    entries = known.select("doc_id", "root", F.posexplode("bands").alias("band", "key"))
+    split = entries.groupBy("band", "key").agg(F.count("*").alias("held"), F.min("root").alias("least"), F.max("root").alias("most"))
+    lots = F.ceil(F.col("held") / part_size).cast("int")
+    members = entries.join(split.filter("held > 2 AND least != most").hint("merge"), ["band", "key"]).select(
+        "band", "key", "doc_id", "root", F.pmod(F.xxhash64("doc_id", "band"), lots).cast("int").alias("lot"), F.explode(F.sequence(F.lit(0), lots - 1)).alias("other"))
+    met = members.select("band", "key", "doc_id", "root", "lot", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
+    met = met.join(signatures.select("doc_id", "mark").hint("merge"), "doc_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        marks, (ids, root, lot, low, high) = _marks(table), (table.column(c).to_numpy() for c in ("doc_id", "root", "lot", "low", "high"))
+        least, found = _least_alike(threshold, marks.shape[1]), [np.zeros((2, 0), np.int64)]
+        for k in range(len(ids) - 1):
+            apart = root[k + 1 :] != root[k]
+            if low[0] != high[0]:
+                apart &= lot[k + 1 :] != lot[k]
+            others = k + 1 + np.flatnonzero(apart)
+            others = others[(marks[others] == marks[k]).mean(axis=1) >= least]
+            found.append(np.stack([np.minimum(ids[others], ids[k]), np.maximum(ids[others], ids[k])]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return met.groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
+def linked(pairs: DataFrame, docs: DataFrame, run: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose texts in docs (doc_id, text) are at least `threshold` similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_b", 1 << 20):
             close = similarities(batch.column("text_a"), batch.column("text_b"), run) >= threshold
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, run: int = 5,
-                           bands: int = 25, rows: int = 5) -> DataFrame:
-    """doc_id and class_id (the least id of its near duplicates, itself included) of every document."""
+                           bands: int = 25, rows: int = 5, part_size: int = 1000) -> DataFrame:
+    """doc_id and class_id (the least id of its near duplicates, itself included) of every document.
+
+    part_size bounds how many members of a bucket one group holds; it does not change the classes.
+    """
     marks = stored(signed(docs, doc_id, text, run, bands, rows), "signatures")
     copies = marks.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "mark")).alias("first"))
-    pairs = stored(candidates(copies.select("first.*"), threshold), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    signatures = copies.select("first.*")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    texts = stored(texts.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    pairs = stored(candidates(signatures, threshold, part_size), "pairs")
     roots = components(linked(pairs, texts, run, threshold))
+    left = stored(candidates_between(signatures, roots, threshold, part_size).join(pairs.hint("merge"), ["a", "b"], "left_anti"), "pairs")
+    if not left.isEmpty():
+        roots = components(linked(left, texts, run, threshold).union(roots.select("id", "root")))
     members = marks.select("doc_id", "digest").join(copies.select("digest", F.col("first.doc_id").alias("id")), "digest")
     return members.join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from ridepulse.llm import near_duplicates
 from ridepulse.llm.components import components
@@ -48,6 +49,15 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, texts):
     assert len(set(expected.values())) < len(made) - 30
 
 
+@pytest.mark.parametrize("part_size", [1000, 20])
+def test_links_among_many_pages_of_one_template_are_found(spark, part_size):
+    template = [f"t{k}" for k in range(156)]
+    page = lambda n: " ".join([*template, *(f"pair{n // 2}-{k}" for k in range(5)), *(f"page{n}-{k}" for k in range(19))])
+    docs = spark.createDataFrame([(n, page(n)) for n in range(240)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs, part_size=part_size)
+    assert {r.doc_id: r.class_id for r in found.collect()} == {n: n - n % 2 for n in range(240)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     element = np.arange(300, dtype=np.uint64) * np.uint64(77_777)
