@@ -23,11 +23,19 @@ def test_counts_equal_the_library_at_every_prefix(spark, texts):
 
 def test_budgets_are_answered_from_the_table(docs, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    cut = tokens.prefix_tokens(docs, MODEL).withColumn("chars", tokens.chars_within(20)).withColumn("words", tokens.words_within(20))
-    for row in cut.select("text", "chars", "words", F.size("prefix_chars").alias("all")).collect():
+    cut = tokens.prefix_tokens(docs, MODEL).withColumn("chars", tokens.chars_within(20)).withColumn("ends", tokens.ends_within(20))
+    for row in cut.select("text", "chars", "ends", F.size("prefix_chars").alias("all")).collect():
         text = row.text or ""
         assert len(model.encode(text[: row.chars])) <= 20
-        assert row.words == row.all or len(model.encode(text)) > 20
+        assert row.ends == row.all or len(model.encode(text)) > 20
+
+
+def test_long_texts_without_spaces_are_cut_inside(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    made = ["漢字かな交じり文" * 40, "\n".join(f"line{k}" for k in range(200)), "QmFzZTY0" * 60, "👩‍👩‍👧" * 50]
+    docs = spark.createDataFrame([(text,) for text in made], "text string")
+    for text, chars in tokens.prefix_tokens(docs, MODEL).select("text", tokens.chars_within(100)).collect():
+        assert len(model.encode(text[:chars])) <= 100 < len(model.encode(text[: chars + 8]))
 
 
 def test_no_documents(no_docs):
