@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import archive, decontamination, language_model, mixing, near_duplicates, quality, repeats, sharding, tokens
+from ridepulse.llm import archive, decontamination, language_model, manifest, mixing, near_duplicates, phrases, quality, repeats, sharding, tokens, word_pieces
 from ridepulse.session import new_output_dir
 
 TOKEN_LIMIT = 4096
@@ -67,3 +68,33 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_output_dir(spark, "archive")
     archive.write_archive(archive.warc_records(_table(spark, tables_dir, "pages")), folder)
     return archive.record_summary(archive.read_archive(spark, folder))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model: str = "word_bpe_49k.json") -> DataFrame:
+    """Encode and decode every document, and digest both results."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], model)
+    tokens = word_pieces.encoded(_table(spark, tables_dir, "documents"), file, carry=["doc_id"])
+    return word_pieces.decoded(tokens, file).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language."""
+    found = phrases.collocations(_table(spark, tables_dir, "documents"), F.coalesce("lang", F.lit("und")))
+    return found.withColumnRenamed("grp", "lang")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether it would still verify after an edit.
+
+    The edit puts the text of about every third document in lower case; an edited document with capitals no longer verifies.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    leaf = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    edited = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = manifest.manifest(docs, "lang", "doc_id", leaf(F.col("text")), [F.col("doc_id"), F.when(edited, leaf(lower)).alias("edited_leaf")])
+    root = manifest.folded(F.coalesce("edited_leaf", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
