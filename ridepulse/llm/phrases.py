@@ -11,39 +11,81 @@ Null and empty texts have no words, repeated rows count each, and a null group i
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import stored
+from ridepulse.llm.words import slices, split_bytes, text_bytes
 
-PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]"
+#: Every byte in lower case; those that end a piece become line ends.
+_BYTES = np.arange(256, dtype=np.uint8)
+_BYTES[65:91] += 32
+_BYTES[list(b".,;:!?\n\x0b\f\r")] = 10
 
 
 def _size(phrase: str) -> Column:
     return F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1
 
 
+def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
+    """grp, node, next and n: edges of the graph of these texts, and flows through shorter runs.
+
+    One run of up to `longest` words starts at each word.  Its node is the run without its last word; a run that
+    its piece cuts short is all node and has no next word.  Runs shorter than a node have the sum of what starts
+    with them, and the empty run has all words.
+    """
+    data, offsets = text_bytes(texts)
+    words = split_bytes(_BYTES[data], offsets)
+    _, first, word = np.unique(words.names, return_index=True, return_inverse=True)
+    named = pa.array([words.data[words.start[k] : words.end[k]].tobytes().decode() for k in first], pa.string())
+    groups, row = groups.dictionary_encode(), words.row
+    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + row
+    run, bound, parts = groups.indices.to_numpy()[row].astype(np.int64), len(groups.dictionary), []
+    _, one, times = np.unique(run, return_index=True, return_counts=True)
+    found = [([], row[one], times)]
+    for k in range(longest):
+        part = np.full(len(word), -1)
+        same = np.flatnonzero(piece[k:] == piece[: max(0, len(piece) - k)])
+        part[same] = word[same + k]
+        if bound * (len(named) + 1) >= 1 << 62:
+            run, bound = np.unique(run, return_inverse=True)[1], len(run)
+        run, bound = run * (len(named) + 1) + part + 1, bound * (len(named) + 1)
+        parts.append(part)
+        if k != longest - 2:
+            _, one, times = np.unique(run, return_index=True, return_counts=True)
+            # A run that ends early is counted with the runs of its own length, or as a node that nothing follows.
+            whole = parts[min(k, longest - 2)][one] >= 0
+            found.append(([p[one[whole]] for p in parts], row[one[whole]], times[whole]))
+    column = lambda k: pa.concat_arrays([named.take(pa.array(p[k], mask=p[k] < 0)) if k < len(p) else pa.nulls(len(at), pa.string()) for p, at, _ in found])
+    head, *others, following = map(column, range(longest))
+    group = groups.dictionary.take(groups.indices.take(pa.array(np.concatenate([at for _, at, _ in found]))))
+    times = pa.array(np.concatenate([n for _, _, n in found]), pa.int64())
+    return pa.RecordBatch.from_arrays([group, pc.binary_join_element_wise(head.fill_null(""), *others, " ", null_handling="skip"), following, times], ["grp", "node", "next", "n"])
+
+
 def edges(docs: DataFrame, text: str, group: Column, longest: int) -> DataFrame:
-    """grp, run and how often it occurs, for the run of up to `longest` words that starts at each word; only the ends of pieces have shorter ones."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(group.alias("grp"), F.explode(F.split(lower, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("grp", F.regexp_extract_all("piece", F.lit(r"[^ \t]+"), F.lit(0)).alias("words")).filter(F.size("words") > 0)
-    runs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.array_join(F.slice("words", k, longest), " "))
-    return words.select("grp", F.explode(runs).alias("run")).groupBy("grp", "run").agg(F.count("*").alias("n"))
+    """grp, node, next and n for every few megabytes of text (see `_runs`), all rows of a node in one partition."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8 << 20):
+            yield _runs(batch.column("text"), batch.column("grp"), longest)
+
+    runs = docs.select(group.alias("grp"), F.col(text).alias("text")).mapInArrow(count, "grp string, node string, next string, n long")
+    return runs.repartition("grp", "node")
 
 
 def phrase_counts(docs: DataFrame, text: str, group: Column, longest: int = 3, least: int = 10) -> DataFrame:
-    """grp, phrase and n for all phrases of up to `longest` words that occur `least` times; a row without a phrase counts all words."""
-    flow, counts = edges(docs, text, group, longest), []
-    for size in range(longest, 0, -1):
-        counts.append(flow.filter((_size("run") == size) & (F.col("n") >= least)))
-        if size > 1:
-            flow = flow.groupBy("grp", F.substring_index("run", " ", size - 1).alias("run")).agg(F.sum("n").alias("n"))
-    counts.append(flow.groupBy("grp").agg(F.sum("n").alias("n")).select("grp", F.lit(None).cast("string").alias("run"), "n"))
-    return stored(reduce(DataFrame.union, counts).withColumnRenamed("run", "phrase"), "phrase-counts")
+    """grp, phrase and n for all phrases of up to `longest` words that occur `least` times; the empty phrase counts all words."""
+    runs = edges(docs, text, group, longest)
+    carried = runs.groupBy("grp", "node", "next").agg(F.sum("n").alias("n"))
+    # The condition is tied to the count, so that both levels read the same shuffled edges.
+    long = carried.filter(F.when(F.col("next").isNotNull(), F.col("n")) >= least).select("grp", F.concat_ws(" ", "node", "next").alias("phrase"), "n")
+    return stored(long.union(runs.groupBy("grp", "node").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)), "phrase-counts")
 
 
 def scored(counts: DataFrame) -> DataFrame:
@@ -51,10 +93,9 @@ def scored(counts: DataFrame) -> DataFrame:
 
     The score is floor(1000000 * a * a / (l * r)), computed exactly; of equal cuts the first counts.
     """
-    known = counts.filter("phrase IS NOT NULL")
-    part = lambda name, count: known.select("grp", F.col("phrase").alias(name), F.col("n").alias(count))
+    part = lambda name, count: counts.select("grp", F.col("phrase").alias(name), F.col("n").alias(count))
     size = _size("phrase")
-    cuts = known.withColumn("size", size).filter("size > 1").select("grp", "phrase", F.col("n").alias("a"), "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
+    cuts = counts.withColumn("size", size).filter("size > 1").select("grp", "phrase", F.col("n").alias("a"), "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cuts = cuts.withColumns({"head": F.expr("substring_index(phrase, ' ', k)"), "tail": F.expr("substring_index(phrase, ' ', k - size)")})
     cuts = cuts.join(part("head", "l"), ["grp", "head"]).join(part("tail", "r"), ["grp", "tail"])
     exact = F.expr("(1000000BD * CAST(a AS DECIMAL(14)) * CAST(a AS DECIMAL(14))) DIV (CAST(l AS DECIMAL(14)) * CAST(r AS DECIMAL(14)))")
@@ -75,7 +116,7 @@ def merged_into_longer(counts: DataFrame, share: float = 0.5) -> DataFrame:
 def collocations(docs: DataFrame, group: Column, text: str = "text", longest: int = 3, least: int = 10, top: int = 2000) -> DataFrame:
     """The `top` phrases of each group: grp, rank, phrase, a, l, r, n (words of the group) and score."""
     counts = phrase_counts(docs, text, group, longest, least)
-    totals = counts.filter("phrase IS NULL").select("grp", "n")
+    totals = counts.filter("phrase = ''").select("grp", "n")
     free = scored(counts).join(merged_into_longer(counts), ["grp", "phrase"], "left_anti")
     best = Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)

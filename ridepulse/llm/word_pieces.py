@@ -15,7 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ class FragmentEncoder:
     Up to `remember` words are kept, and not more than `most_bytes` of them with their ids.
     """
 
-    def __init__(self, model_file: str, remember: int = 400_000, most_bytes: int = 64 << 20):
+    def __init__(self, model_file: str, remember: int = 800_000, most_bytes: int = 64 << 20):
         from tokenizers import Tokenizer, models
 
         with open(model_file, encoding="utf-8") as file:
@@ -43,10 +44,11 @@ class FragmentEncoder:
         suffix = model.get("end_of_word_suffix") or ""
         bare = [token.removesuffix(suffix) or token for token in model["vocab"]]
         self.library = Tokenizer.from_file(model_file)
-        self.joined = {a + b for token in bare for a, b in pairwise(token)}
+        self.joined = {pair for token in bare for pair in pairwise(token)}
         space = self.library.pre_tokenizer.pre_tokenize_str(" ")
         if space or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(_ASCII_WHITE) for t in added):
             raise ValueError(f"{os.path.basename(model_file)}: white space does not part all tokens")
+        self.names = [self.library.id_to_token(i) for i in range(self.library.get_vocab_size())]
         self.added = {t["content"]: t["id"] for t in added}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
@@ -60,23 +62,39 @@ class FragmentEncoder:
 
     def fragments(self, word: str) -> list[str]:
         """A word in the vocabulary's alphabet, cut at byte pairs that no token holds."""
-        cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.joined]
+        if self.joined.issuperset(zip(word, word[1:])):
+            return [word]
+        cuts = [k for k, pair in enumerate(pairwise(word), 1) if pair not in self.joined]
         return [word[a:b] for a, b in pairwise([0, *cuts, len(word)])]
 
-    def _encode_new(self, word: bytes) -> bytes:
+    def _ids(self, piece: str) -> list[int]:
+        *inner, last = self.fragments(piece)
+        return [i for fragment in inner for i in self.inner(fragment)] + self.last(last) if inner else self.last(last)
+
+    def _encode_alone(self, word: str) -> list[int]:
         """Ids of what stands between white space: special tokens as they are, the rest by fragments."""
         ids: list[int] = []
-        text = word.decode()
-        for part in self.special.split(text) if self.special else [text]:
+        for part in self.special.split(word) if self.special else [word]:
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    *inner, last = self.fragments(piece)
-                    for fragment in inner:
-                        ids += self.inner(fragment)
-                    ids += self.last(last)
-        return np.array(ids, "<u4").tobytes()
+                    ids += self._ids(piece)
+        return ids
+
+    def _encode_all(self, words: list[str]) -> list[list[int]]:
+        """Ids of many words, normalized and split in one go unless one of them holds a special token or other white space."""
+        text = " ".join(words)
+        normal = self.library.normalizer.normalize_str(text)
+        ends = list(accumulate(len(word) + 1 for word in normal.split(" ")))
+        if len(ends) != len(words) or self.special and self.special.search(text):
+            return [self._encode_alone(word) for word in words]
+        found, at = [[] for _ in words], 0
+        for piece, (start, _) in self.library.pre_tokenizer.pre_tokenize_str(normal):
+            while start >= ends[at]:
+                at += 1
+            found[at] += self._ids(piece)
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four little-endian bytes each."""
@@ -85,13 +103,15 @@ class FragmentEncoder:
             if len(known) > self.remember or self.held > self.most_bytes:
                 known.clear()
                 self.held, new = 0, set(words)
-            for word in new:
-                known[word] = self._encode_new(word)
+            for word, ids in zip(new, self._encode_all([word.decode() for word in new]), strict=True):
+                known[word] = pack(f"<{len(ids)}I", *ids)
                 self.held += len(word) + len(known[word])
         return b"".join([known[word] for word in words])
 
-    def decode(self, ids: list[bytes]) -> list[str]:
-        return self.library.decode_batch([np.frombuffer(x, "<u4").tolist() for x in ids], skip_special_tokens=False)
+    def decode(self, ids: bytes) -> str:
+        """The text of token ids; a file without a decoder of its own puts a space between tokens."""
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        return self.library.decode(numbers, skip_special_tokens=False) if self.library.decoder else " ".join([self.names[i] for i in numbers])
 
 
 @lru_cache(maxsize=2)
@@ -128,7 +148,7 @@ def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
         for batch in slices(batches, "token_ids"):
-            texts = pa.array(encoder.decode([x.as_py() or b"" for x in batch.column("token_ids")]), pa.string())
+            texts = pa.array([encoder.decode(x.as_py() or b"") for x in batch.column("token_ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded_text"])
 
     return tokens.mapInArrow(decode, T.StructType([*tokens.schema.fields, T.StructField("decoded_text", T.StringType())]))
