@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import stored
-from ridepulse.llm.words import slices, split_bytes, text_bytes
+from ridepulse.llm.words import mix, slices, split_bytes, text_bytes
 
 #: Every byte in lower case; those that end a piece become line ends.
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -34,15 +34,15 @@ def _size(phrase: str) -> Column:
 
 
 def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
-    """grp, node, next and n: edges of the graph of these texts, and flows through shorter runs.
+    """part, run and n: edges of the graph of these texts, and flows through shorter runs.
 
-    One run of up to `longest` words starts at each word.  Its node is the run without its last word; a run that
-    its piece cuts short is all node and has no next word.  Runs shorter than a node have the sum of what starts
-    with them, and the empty run has all words.
+    One run of up to `longest` words starts at each word; one that its piece cuts short ends there.  Runs shorter
+    than a node have the sum of what starts with them, and the empty run has all words.  A run is written after
+    its group and a tab; runs with the same node have the same part.
     """
     data, offsets = text_bytes(texts)
     words = split_bytes(_BYTES[data], offsets)
-    _, first, word = np.unique(words.names, return_index=True, return_inverse=True)
+    names, first, word = np.unique(words.names, return_index=True, return_inverse=True)
     named = pa.array([words.data[words.start[k] : words.end[k]].tobytes().decode() for k in first], pa.string())
     groups, row = groups.dictionary_encode(), words.row
     piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + row
@@ -62,30 +62,35 @@ def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
             # A run that ends early is counted with the runs of its own length, or as a node that nothing follows.
             whole = parts[min(k, longest - 2)][one] >= 0
             found.append(([p[one[whole]] for p in parts], row[one[whole]], times[whole]))
-    column = lambda k: pa.concat_arrays([named.take(pa.array(p[k], mask=p[k] < 0)) if k < len(p) else pa.nulls(len(at), pa.string()) for p, at, _ in found])
-    head, *others, following = map(column, range(longest))
+    columns = [np.concatenate([p[k] if k < len(p) else np.full(len(at), -1) for p, at, _ in found]) for k in range(longest)]
+    node = np.zeros(len(columns[0]), np.uint64)
+    for column in columns[:-1]:
+        node = mix(node + np.append(names, np.uint64(0))[column])
     group = groups.dictionary.take(groups.indices.take(pa.array(np.concatenate([at for _, at, _ in found]))))
-    times = pa.array(np.concatenate([n for _, _, n in found]), pa.int64())
-    return pa.RecordBatch.from_arrays([group, pc.binary_join_element_wise(head.fill_null(""), *others, " ", null_handling="skip"), following, times], ["grp", "node", "next", "n"])
+    head, *others = [named.take(pa.array(column, mask=column < 0)) for column in columns]
+    phrase = pc.binary_join_element_wise(head.fill_null(""), *others, " ", null_handling="skip")
+    return pa.RecordBatch.from_arrays([pa.array((node >> np.uint64(44)).astype(np.int32)), pc.binary_join_element_wise(group, phrase, "\t"),
+                                       pa.array(np.concatenate([n for _, _, n in found]), pa.int64())], ["part", "run", "n"])
 
 
 def edges(docs: DataFrame, text: str, group: Column, longest: int) -> DataFrame:
-    """grp, node, next and n for every few megabytes of text (see `_runs`), all rows of a node in one partition."""
+    """part, run and n for every few megabytes of text (see `_runs`), all runs of a node in one partition."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 12 << 20):
             yield _runs(batch.column("text"), batch.column("grp"), longest)
 
-    runs = docs.select(group.alias("grp"), F.col(text).alias("text")).mapInArrow(count, "grp string, node string, next string, n long")
-    return runs.repartition("grp", "node")
+    return docs.select(group.alias("grp"), F.col(text).alias("text")).mapInArrow(count, "part int, run string, n long").repartition("part")
 
 
 def phrase_counts(docs: DataFrame, text: str, group: Column, longest: int = 3, least: int = 10) -> DataFrame:
     """grp, phrase and n for all phrases of up to `longest` words that occur `least` times; the empty phrase counts all words."""
-    runs = edges(docs, text, group, longest)
-    carried = runs.groupBy("grp", "node", "next").agg(F.sum("n").alias("n"))
-    # The condition is tied to the count, so that both levels read the same shuffled edges.
-    long = carried.filter(F.when(F.col("next").isNotNull(), F.col("n")) >= least).select("grp", F.concat_ws(" ", "node", "next").alias("phrase"), "n")
-    return stored(long.union(runs.groupBy("grp", "node").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)), "phrase-counts")
+    runs, phrase = edges(docs, text, group, longest), F.substring_index("run", "\t", -1)
+    grp = F.expr("left(run, length(run) - length(substring_index(run, '\t', -1)) - 1)")
+    # Conditions are tied to the counts, so that both levels read the same shuffled runs.
+    carried = runs.groupBy("part", "run").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(grp.alias("grp"), phrase.alias("phrase"), "n")
+    flow = runs.groupBy("part", grp.alias("grp"), F.substring_index(phrase, " ", longest - 1).alias("phrase")).agg(F.sum("n").alias("n"))
+    long = carried.filter(F.when(_size("phrase") == longest, F.col("n")) >= least)
+    return stored(long.union(flow.filter(F.col("n") >= least).select("grp", "phrase", "n")), "phrase-counts")
 
 
 def scored(counts: DataFrame) -> DataFrame:
