@@ -10,8 +10,10 @@ from ..operators import alerts as A
 from ..operators import analytics, approx, dashboard, forecast, model, preprocess, quality, tracker_log, upsert
 from ..operators.enrich import enrich
 from ..operators.tracking import error_events
-from ..session import new_output_dir, tracker_log_dir
-from ..sources.tables import read_landing, read_zones, zone_table as _zone_table
+from ..operators.ride_store import RIDE_KEY, RideStore
+from ..schemas import ROUTE_KEY
+from ..session import lasting_dir, new_output_dir, tracker_log_dir
+from ..sources.tables import file_state, read_landing, read_zones, zone_table as _zone_table
 
 DEFAULT_RECIPIENTS = "ops@example.com,alerts@example.com"
 DEFAULT_STREAM_ID = "batch-backfill"
@@ -155,15 +157,34 @@ def ride_table_by_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _append_and_read(spark, upsert.resolve_by_ride(upsert.read_log(spark, log_path)), "ride_table_by_ride")
 
 
+def stored_rides(spark: SparkSession, tables_dir: str, key: list[str] = ROUTE_KEY) -> RideStore:
+    """The lasting ride table with one row per ``key``, after loading the landing dates that are new or have changed."""
+    store = RideStore(spark, lasting_dir(spark, tables_dir, "ride_table_by_" + "_".join(key)), tuple(key))
+    zones, source, now = file_state(spark, tables_dir, "taxi_zones"), file_state(spark, tables_dir, "trip_landing"), store.version()
+    if now is None or now.source != f"{source}/{zones}":
+        landing = read_landing(spark, tables_dir)
+        found = landing.groupBy(F.to_date("landed_at").alias("day")).agg(F.count("*"), F.sum(F.xxhash64(*landing.columns) % 1_000_000_007)).collect()
+        marks = {day: f"{rides}/{content}/{zones}" for day, rides, content in found}
+        known = now.marks if now else {}
+        store.load(enriched_landing(spark, tables_dir), {day: mark for day, mark in marks.items() if known.get(day) != mark}, f"{source}/{zones}")
+    return store
+
+
+def lasting_ride_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new landing dates into the stored ride table and report what each date changed in it."""
+    store = stored_rides(spark, tables_dir)
+    store.register()
+    return store.daily_figures()
+
+
 def route_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The route-keyed table resolved without persisting (for read-only reports)."""
-    rows = enriched_landing(spark, tables_dir)
-    return upsert.resolve_by_route(upsert.conform(upsert.storable_rows(rows)))
+    """The stored ride table keyed by route, for reports."""
+    return stored_rides(spark, tables_dir).table()
 
 
 def ride_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ride-keyed table resolved without persisting (for read-only reports)."""
-    return upsert.resolve_by_ride(upsert.conform(enriched_landing(spark, tables_dir)))
+    """The stored ride table keyed by ride id, for reports."""
+    return stored_rides(spark, tables_dir, RIDE_KEY).table()
 
 
 def ride_table_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = dashboard.DEFAULT_AS_OF) -> DataFrame:
@@ -211,8 +232,7 @@ def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_upsert_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = enriched_landing(spark, tables_dir)
-    table = upsert.resolve_by_route(upsert.conform(upsert.storable_rows(rows)))
-    return analytics.route_upsert_losses(rows, table)
+    return analytics.route_upsert_losses(rows, route_table(spark, tables_dir))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,9 +40,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ridepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the jobs over one folder of tables keep a common table, run after run."""
+    return f"{shared_root(spark)}/ridepulse/{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def tracker_log_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the jobs over one folder of tables keep their common tracker log, run after run."""
-    return f"{shared_root(spark)}/ridepulse/tracker_log/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+    """Where the jobs over one folder of tables keep their common tracker log."""
+    return lasting_dir(spark, tables_dir, "tracker_log")
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:

@@ -23,6 +23,12 @@ def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_zones")
 
 
+def file_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A digest of a table's file names, sizes and times, which changes whenever the table is written; no content is read."""
+    files = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
+    return str(files.agg(F.sum(F.xxhash64("*") % 1_000_000_000_039)).first()[0])
+
+
 def zone_table(zones: DataFrame) -> DataFrame:
     """Zone id and name, typed: LocationID INT and Zone text unchanged; repeats kept."""
     return zones.select(F.col("LocationID").cast("int").alias("LocationID"),
