@@ -48,8 +48,8 @@ def of_index(docs: DataFrame, index: str = TRACKER_INDEX) -> DataFrame:
 
 
 def status_feed(docs: DataFrame, index: str = TRACKER_INDEX) -> DataFrame:
-    """Documents of the index that carry a status: progress, alerts, errors and others."""
-    return of_index(docs, index).filter(F.col("status").isNotNull()).select(
+    """Documents of the index that carry a status: progress, alerts, errors and others; one that is no integer shows as null."""
+    return of_index(docs, index).filter("has_status").select(
         "message_id", "status", "message", "stream_id", "function_name", "received_at")
 
 

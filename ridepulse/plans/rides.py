@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import alerts as A
-from ..operators import analytics, approx, dashboard, forecast, model, preprocess, quality, tracker_log, upsert
+from ..operators import analytics, approx, carried, dashboard, demand_shifts, forecast, model, preprocess, quality, reach, tracker_log, upsert
 from ..operators.enrich import enrich
 from ..operators.tracking import error_events
 from ..operators.ride_store import RIDE_KEY, RideStore
@@ -272,6 +272,30 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_retention(ride_table(spark, tables_dir))
 
 
+def overlapping_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides that a rider's account took at the same time as another."""
+    return carried.overlapping_rides(ride_table(spark, tables_dir))
+
+
+def zone_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each pickup zone's demand changed for good."""
+    return demand_shifts.demand_shifts(ride_table(spark, tables_dir))
+
+
+def rider_reach(spark: SparkSession, tables_dir: str, pairs: list[tuple[dt.date, dt.date, dt.date, dt.date]] | None = None) -> DataFrame:
+    """Estimated riders of pairs of day ranges and riders common to both, by default for every two weeks.
+
+    Summaries of new landing dates are stored first; the answer reads only summaries.
+    """
+    path = lasting_dir(spark, tables_dir, "rider_summaries")
+    reach.add_summaries(enriched_landing(spark, tables_dir), path)
+    summaries = reach.read_summaries(spark, path)
+    if pairs is None:
+        weeks = reach.weeks(summaries)
+        pairs = [(*one, *other) for k, one in enumerate(weeks) for other in weeks[k + 1 :]]
+    return reach.reach(summaries, pairs)
+
+
 def tip_rate_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.tip_rate_by_payment(ride_table(spark, tables_dir))
 
@@ -346,7 +370,7 @@ def configured_preprocessing(spark: SparkSession, tables_dir: str, steps: list[p
     Each finished step is logged as a success; a failing one is logged by name and fails the job.
     """
     steps = preprocess.default_steps(read_zones(spark, tables_dir)) if steps is None else steps
-    log_dir = log_dir or f"{new_output_dir(spark, 'preprocessing_log')}"
+    log_dir = log_dir or tracker_log_dir(spark, tables_dir)
     landing, out = read_landing(spark, tables_dir), new_output_dir(spark, "preprocessed_rides")
     try:
         rides = preprocess.run_steps(landing, steps)

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 
@@ -43,6 +44,20 @@ def test_an_empty_log_can_be_read(spark):
     assert tracker_log.read(spark, log_dir).isEmpty()
 
 
+def test_a_replay_compares_only_the_months_it_touches(spark):
+    log_dir = new_output_dir(spark, "monthly-log")
+    hours = spark.createDataFrame([(hour, 3, 0) for hour in (-1, 5, 30 * 24, 60 * 24)], "batch_id long, length long, alerts long")
+    for _ in range(2):
+        tracker_log.append(tracker_log.metrics(hours, "s"), log_dir)
+    assert tracker_log.read(spark, log_dir).count() == 4
+    log = spark.read.parquet(log_dir)
+    touched = tracker_log.on_days(log, [("metrics", dt.date(2024, 1, 31))])
+    assert [r.batch_id for r in touched.collect()] == [30 * 24]
+    assert touched.select(F.input_file_name()).distinct().count() == 1
+    filters = touched._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "month" in filters and "2024-01" in filters
+
+
 def test_an_hour_that_grows_reports_its_last_figures(spark):
     log_dir = new_output_dir(spark, "growing-log")
     for length, alerts in ((4, 0), (9, 1), (4, 0)):
