@@ -8,8 +8,8 @@ are compared exactly, and links of at least the threshold join documents into cl
 
 A bucket of similar documents is first joined along a few trees of most similar members, whose edges are
 compared by text; a bucket too large for one task is dealt into parts for this.  Most buckets are one class
-then.  In the others, every pair of members of different classes whose signatures do not rule out a link is
-compared as well, so a class is never split for want of a comparison.
+then.  In the others, every pair of members of different classes that can be linked is compared as well, so a
+class is never split for want of a comparison; members of large buckets are paired by their rarest runs.
 
 Texts with fewer than five words are one run; empty and null texts are copies of each other; repeated
 rows are copies, and a row without an id is left out.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import components, stored
@@ -151,34 +151,59 @@ def candidates(signatures: DataFrame, threshold: float, part_size: int = 1000, s
     return full.filter("held = 2").select("a", "b").union(dealt.groupBy("band", "key", "part").applyInArrow(compare, "a long, b long")).distinct()
 
 
-def candidates_between(signatures: DataFrame, roots: DataFrame, threshold: float, part_size: int = 1000) -> DataFrame:
-    """Every pair (a, b) of a bucket that may be linked and whose classes differ; roots has the class of each id that is not its own.
-
-    The members of a large bucket are dealt into lots, and each two lots meet in a group of their own.
-    """
+def split_buckets(signatures: DataFrame, roots: DataFrame) -> DataFrame:
+    """band, key, held, doc_id and root of the members of buckets that hold several classes; roots has the class of each id that is not its own."""
     known = signatures.join(roots.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     entries = known.select("doc_id", "root", F.posexplode("bands").alias("band", "key"))
     split = entries.groupBy("band", "key").agg(F.count("*").alias("held"), F.min("root").alias("least"), F.max("root").alias("most"))
-    lots = F.ceil(F.col("held") / part_size).cast("int")
-    members = entries.join(split.filter("held > 2 AND least != most").hint("merge"), ["band", "key"]).select(
-        "band", "key", "doc_id", "root", F.pmod(F.xxhash64("doc_id", "band"), lots).cast("int").alias("lot"), F.explode(F.sequence(F.lit(0), lots - 1)).alias("other"))
-    met = members.select("band", "key", "doc_id", "root", "lot", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
-    met = met.join(signatures.select("doc_id", "mark").hint("merge"), "doc_id")
+    return entries.join(split.filter("held > 2 AND least != most").select("band", "key", "held").hint("merge"), ["band", "key"])
+
+
+def pairs_of_few(members: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """Every pair (a, b) within small buckets that may be linked and whose classes differ."""
+    met = members.join(signatures.select("doc_id", "mark").hint("merge"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
-        marks, (ids, root, lot, low, high) = _marks(table), (table.column(c).to_numpy() for c in ("doc_id", "root", "lot", "low", "high"))
-        least, found = _least_alike(threshold, marks.shape[1]), [np.zeros((2, 0), np.int64)]
-        for k in range(len(ids) - 1):
-            apart = root[k + 1 :] != root[k]
-            if low[0] != high[0]:
-                apart &= lot[k + 1 :] != lot[k]
-            others = k + 1 + np.flatnonzero(apart)
-            others = others[(marks[others] == marks[k]).mean(axis=1) >= least]
-            found.append(np.stack([np.minimum(ids[others], ids[k]), np.maximum(ids[others], ids[k])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+        marks, ids, root = _marks(table), table.column("doc_id").to_numpy(), table.column("root").to_numpy()
+        a, b = np.triu_indices(len(ids), 1)
+        a, b = (side[root[a] != root[b]] for side in (a, b))
+        close = (marks[a] == marks[b]).mean(axis=1) >= _least_alike(threshold, marks.shape[1]) if len(a) else np.zeros(0, bool)
+        return pa.table({"a": np.minimum(ids[a], ids[b])[close], "b": np.maximum(ids[a], ids[b])[close]})
 
-    return met.groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return met.groupBy("band", "key").applyInArrow(compare, "a long, b long").distinct()
+
+
+def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold: float) -> DataFrame:
+    """Every pair (a, b) of members (doc_id, root) of different classes that can be linked, by an exact join on their rarest runs.
+
+    With the runs of all texts in one order, rarest first, two texts of at least `threshold` share one of the
+    first runs of both; how many count follows from a text's size.  Members of a large bucket that have only common
+    text in common share none of them, so pairs don't grow with the square of the bucket.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            row, element, weight = runs_of_words(words_of(batch.column("text")), run)
+            copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+            unit, owner = mix(np.repeat(element, weight) + copy.astype(np.uint64) * _UNIT), np.repeat(row, weight)
+            total = np.bincount(owner, minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in ("doc_id", "root")), pa.array(total[owner], pa.int64()), pa.array(unit.view(np.int64))],
+                                             ["doc_id", "root", "total", "unit"])
+
+    spelled = stored(members.join(texts.dropDuplicates(["doc_id"]).hint("merge"), "doc_id").select("doc_id", "root", "text").mapInArrow(
+        spell, "doc_id long, root long, total long, unit long"), "runs")
+    shared = spelled.groupBy("unit").agg(F.count("*").alias("n")).filter("n > 1")
+    # Runs of one text alone come first and join nothing.
+    mine = Window.partitionBy("doc_id")
+    placed = spelled.join(shared.hint("merge"), "unit").withColumn(
+        "place", F.col("total") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("n", "unit")))
+    first = lambda share: F.col("total") - F.ceil(F.col("total") * share - 1e-6) + 1
+    longer = placed.filter(F.col("place") <= first(threshold))
+    shorter = longer.filter(F.col("place") <= first(2 * threshold / (1 + threshold)))
+    side = lambda rows, name: rows.select("unit", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "total")])
+    met = side(shorter, "s").join(side(longer, "l").hint("merge"), "unit").filter(
+        (F.col("root_s") != F.col("root_l")) & (F.col("total_s") >= F.col("total_l") * threshold - 1e-6)
+        & (F.struct("total_s", "doc_id_s") < F.struct("total_l", "doc_id_l")))
+    return met.select(F.least("doc_id_s", "doc_id_l").alias("a"), F.greatest("doc_id_s", "doc_id_l").alias("b")).distinct()
 
 
 def linked(pairs: DataFrame, docs: DataFrame, run: int, threshold: float) -> DataFrame:
@@ -196,10 +221,11 @@ def linked(pairs: DataFrame, docs: DataFrame, run: int, threshold: float) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, run: int = 5,
-                           bands: int = 25, rows: int = 5, part_size: int = 1000) -> DataFrame:
+                           bands: int = 25, rows: int = 5, part_size: int = 1000, few: int = 32) -> DataFrame:
     """doc_id and class_id (the least id of its near duplicates, itself included) of every document.
 
-    part_size bounds how many members of a bucket one group holds; it does not change the classes.
+    part_size bounds how many members of a bucket one group holds, and buckets of more than `few` are searched by
+    rare runs in the end; neither changes the classes.
     """
     marks = stored(signed(docs, doc_id, text, run, bands, rows), "signatures")
     copies = marks.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "mark")).alias("first"))
@@ -207,8 +233,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     pairs = stored(candidates(signatures, threshold, part_size), "pairs")
     roots = components(linked(pairs, texts, run, threshold))
-    left = stored(candidates_between(signatures, roots, threshold, part_size).join(pairs.hint("merge"), ["a", "b"], "left_anti"), "pairs")
+    members = stored(split_buckets(signatures, roots), "split-buckets")
+    many = members.filter(F.col("held") > few).select("doc_id", "root").distinct()
+    left = pairs_of_few(members.filter(F.col("held") <= few), signatures, threshold).union(pairs_by_rare_runs(many, texts, run, threshold)).distinct()
+    left = stored(left.join(pairs.hint("merge"), ["a", "b"], "left_anti"), "pairs")
     if not left.isEmpty():
         roots = components(linked(left, texts, run, threshold).union(roots.select("id", "root")))
-    members = marks.select("doc_id", "digest").join(copies.select("digest", F.col("first.doc_id").alias("id")), "digest")
-    return members.join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
+    copied = marks.select("doc_id", "digest").join(copies.select("digest", F.col("first.doc_id").alias("id")), "digest")
+    return copied.join(roots, "id", "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
