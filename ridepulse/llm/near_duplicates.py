@@ -199,10 +199,13 @@ def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold
     first = lambda share: F.col("total") - F.ceil(F.col("total") * share - 1e-6) + 1
     longer = placed.filter(F.col("place") <= first(threshold))
     shorter = longer.filter(F.col("place") <= first(2 * threshold / (1 + threshold)))
-    side = lambda rows, name: rows.select("unit", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "total")])
+    side = lambda rows, name: rows.select("unit", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "total", "place")])
+    # From the first shared run on, both texts must be long enough for all runs that a link has in common.
+    common = F.ceil((F.col("total_s") + F.col("total_l")) * (threshold / (1 + threshold)) - 1e-6)
+    room = F.least(F.col("total_s") - F.col("place_s"), F.col("total_l") - F.col("place_l")) + 1
     met = side(shorter, "s").join(side(longer, "l").hint("merge"), "unit").filter(
         (F.col("root_s") != F.col("root_l")) & (F.col("total_s") >= F.col("total_l") * threshold - 1e-6)
-        & (F.struct("total_s", "doc_id_s") < F.struct("total_l", "doc_id_l")))
+        & (room >= common) & (F.struct("total_s", "doc_id_s") < F.struct("total_l", "doc_id_l")))
     return met.select(F.least("doc_id_s", "doc_id_l").alias("a"), F.greatest("doc_id_s", "doc_id_l").alias("b")).distinct()
 
 
