@@ -191,13 +191,13 @@ def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold
 
     spelled = stored(members.join(texts.dropDuplicates(["doc_id"]).hint("merge"), "doc_id").select("doc_id", "root", "text").mapInArrow(
         spell, "doc_id long, root long, total long, unit long"), "runs")
-    shared = spelled.groupBy("unit").agg(F.count("*").alias("n")).filter("n > 1")
-    # Runs of one text alone come first and join nothing.
+    shared = spelled.groupBy("unit").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("mixed")).filter("n > 1")
+    # Runs of one text alone come first and join nothing; nor do runs that only one class has.
     mine = Window.partitionBy("doc_id")
     placed = spelled.join(shared.hint("merge"), "unit").withColumn(
         "place", F.col("total") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("n", "unit")))
     first = lambda share: F.col("total") - F.ceil(F.col("total") * share - 1e-6) + 1
-    longer = placed.filter(F.col("place") <= first(threshold))
+    longer = placed.filter(F.col("mixed") & (F.col("place") <= first(threshold)))
     shorter = longer.filter(F.col("place") <= first(2 * threshold / (1 + threshold)))
     side = lambda rows, name: rows.select("unit", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "total", "place")])
     # From the first shared run on, both texts must be long enough for all runs that a link has in common.

@@ -6,7 +6,7 @@ runs are never counted in the texts: as many pass a node as its outgoing edges c
 their piece are added as an edge of their own.  A node that one edge carries on is the inside of a path; it is
 merged into the longer phrase.
 
-Null and empty texts have no words, repeated rows count each, and a null group is named by the caller.
+Null and empty texts have no words, repeated rows count each, and rows without a group are left out.
 """
 
 from __future__ import annotations
@@ -34,11 +34,11 @@ def _size(phrase: str) -> Column:
 
 
 def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
-    """part, run, held and n: edges of the graph of these texts, and flows through shorter runs.
+    """part, run and n: edges of the graph of these texts, and flows through shorter runs.
 
     One run of up to `longest` words starts at each word; one that its piece cuts short ends there.  Runs shorter
     than a node have the sum of what starts with them, and the empty run has all words.  A run is written after
-    its group and a tab; runs with the same node have the same part, and the node is their first `held` characters.
+    its group and a tab, with a line end after its node; runs with the same node have the same part.
     """
     data, offsets = text_bytes(texts)
     words = split_bytes(_BYTES[data], offsets)
@@ -68,30 +68,30 @@ def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
         node = mix(node + np.append(names, np.uint64(0))[column])
     group = groups.dictionary.take(groups.indices.take(pa.array(np.concatenate([at for _, at, _ in found]))))
     head, *others = [named.take(pa.array(column, mask=column < 0)) for column in columns]
-    runs = pc.binary_join_element_wise(group, pc.binary_join_element_wise(head.fill_null(""), *others, " ", null_handling="skip"), "\t")
-    last = pc.add(pc.utf8_length(others[-1]), 1).fill_null(0)
-    return pa.RecordBatch.from_arrays([pa.array((node >> np.uint64(44)).astype(np.int32)), runs, pc.subtract(pc.utf8_length(runs), last).cast(pa.int32()),
-                                       pa.array(np.concatenate([n for _, _, n in found]), pa.int64())], ["part", "run", "held", "n"])
+    held = pc.binary_join_element_wise(head.fill_null(""), *others[:-1], " ", null_handling="skip")
+    runs = pc.binary_join_element_wise(pc.binary_join_element_wise(group, held, "\t"), others[-1], "\n", null_handling="skip")
+    return pa.RecordBatch.from_arrays([pa.array((node >> np.uint64(44)).astype(np.int32)), runs,
+                                       pa.array(np.concatenate([n for _, _, n in found]), pa.int64())], ["part", "run", "n"])
 
 
 def edges(docs: DataFrame, text: str, group: Column, longest: int) -> DataFrame:
-    """part, run, held and n for every few megabytes of text (see `_runs`), all runs of a node in one partition."""
+    """part, run and n for every few megabytes of text (see `_runs`), all runs of a node in one partition."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 12 << 20):
             yield _runs(batch.column("text"), batch.column("grp"), longest)
 
-    return docs.select(group.alias("grp"), F.col(text).alias("text")).mapInArrow(count, "part int, run string, held int, n long").repartition("part")
+    return docs.select(F.url_encode(group).alias("grp"), F.col(text).alias("text")).filter("grp IS NOT NULL").mapInArrow(count, "part int, run string, n long").repartition("part")
 
 
 def phrase_counts(docs: DataFrame, text: str, group: Column, longest: int = 3, least: int = 10) -> DataFrame:
     """grp, phrase and n for all phrases of up to `longest` words that occur `least` times; the empty phrase counts all words."""
     runs = edges(docs, text, group, longest)
-    # A run always has the same node, so `held` groups nothing; it keeps both levels on the same shuffled runs.
-    carried = runs.groupBy("part", "run", "held").agg(F.sum("n").alias("n")).filter(F.when(F.col("held") < F.length("run"), F.col("n")) >= least)
-    flow = runs.groupBy("part", F.expr("left(run, held)").alias("run")).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    phrase = F.substring_index("run", "\t", -1)
+    # The condition is tied to the count, so that both levels read the same shuffled runs.
+    carried = runs.groupBy("part", "run").agg(F.sum("n").alias("n")).filter(F.when(F.contains("run", F.lit("\n")), F.col("n")) >= least)
+    flow = runs.groupBy("part", F.substring_index("run", "\n", 1).alias("run")).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     counts = carried.select("run", "n").union(flow.select("run", "n"))
-    return stored(counts.select(F.expr("left(run, length(run) - length(substring_index(run, '\t', -1)) - 1)").alias("grp"), phrase.alias("phrase"), "n"), "phrase-counts")
+    grp, phrase = F.substring_index("run", "\t", 1), F.translate(F.substring_index("run", "\t", -1), "\n", " ")
+    return stored(counts.select(F.url_decode(grp).alias("grp"), phrase.alias("phrase"), "n"), "phrase-counts")
 
 
 def scored(counts: DataFrame) -> DataFrame:
