@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import components, stored
@@ -173,31 +173,63 @@ def pairs_of_few(members: DataFrame, signatures: DataFrame, threshold: float) ->
     return met.groupBy("band", "key").applyInArrow(compare, "a long, b long").distinct()
 
 
-def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold: float) -> DataFrame:
+def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold: float, cells: int = 1 << 20) -> DataFrame:
     """Every pair (a, b) of members (doc_id, root) of different classes that can be linked, by an exact join on their rarest runs.
 
-    With the runs of all texts in one order, rarest first, two texts of at least `threshold` share one of the
-    first runs of both; how many count follows from a text's size.  Members of a large bucket that have only common
-    text in common share none of them, so pairs don't grow with the square of the bucket.
+    With the runs of all texts in one order, two texts of at least `threshold` share one of the first runs of both; how
+    many count follows from a text's size, and only those travel.  Any order finds all pairs.  This one begins with runs
+    that one class alone has, which join nothing, then the rare ones, so members of a large bucket that have only common
+    text in common seldom meet.  Runs are counted in a fixed number of hashed cells, so the counts fit every task.
     """
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             row, element, weight = runs_of_words(words_of(batch.column("text")), run)
             copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
             unit, owner = mix(np.repeat(element, weight) + copy.astype(np.uint64) * _UNIT), np.repeat(row, weight)
-            total = np.bincount(owner, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in ("doc_id", "root")), pa.array(total[owner], pa.int64()), pa.array(unit.view(np.int64))],
-                                             ["doc_id", "root", "total", "unit"])
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            packed = pa.array([unit[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("root"), packed], ["doc_id", "root", "units"])
+
+    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs, the row of each, and the number of runs by row."""
+        data = batch.column("units").to_pylist()
+        total = np.array([len(units) // 8 for units in data], np.int64)
+        return np.frombuffer(b"".join(data), np.uint64), np.repeat(np.arange(len(data)), total), total
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "units", 8 << 20):
+            unit, owner, _ = unpacked(batch)
+            cell, root = (unit % np.uint64(cells)).astype(np.int64), batch.column("root").to_numpy()[owner]
+            order = np.lexsort((root, cell))
+            cell, root = cell[order], root[order]
+            begin = np.flatnonzero(np.diff(cell, prepend=-1))
+            end = np.append(begin[1:], len(cell))[: len(begin)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[begin], end - begin, root[begin], root[end - 1])], ["cell", "n", "least", "most"])
 
     spelled = stored(members.join(texts.dropDuplicates(["doc_id"]).hint("merge"), "doc_id").select("doc_id", "root", "text").mapInArrow(
-        spell, "doc_id long, root long, total long, unit long"), "runs")
-    shared = spelled.groupBy("unit").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("mixed")).filter("n > 1")
-    # Runs of one text alone come first and join nothing; nor do runs that only one class has.
-    mine = Window.partitionBy("doc_id")
-    placed = spelled.join(shared.hint("merge"), "unit").withColumn(
-        "place", F.col("total") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("n", "unit")))
+        spell, "doc_id long, root long, units binary"), "runs")
+    counts = spelled.mapInArrow(tally, "cell long, n long, least long, most long").groupBy("cell").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).filter("least != most").select("cell", "n").toArrow()
+    held = np.zeros(cells, np.int64)
+    held[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "units", 8 << 20):
+            unit, owner, total = unpacked(batch)
+            known = held[(unit % np.uint64(cells)).astype(np.int64)]
+            order = np.lexsort((unit, known, owner))
+            place = np.arange(1, len(unit) + 1) - np.repeat(np.cumsum(total) - total, total)
+            counted = total - np.ceil(total * threshold - 1e-6) + 1
+            used = (known[order] > 0) & (place <= counted[owner])
+            mine = pa.array(owner[used])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(mine), batch.column("root").take(mine), pa.array(total[owner[used]]), pa.array(place[used]),
+                 pa.array(unit[order][used].view(np.int64))], ["doc_id", "root", "total", "place", "unit"])
+
+    placed = stored(spelled.mapInArrow(begin, "doc_id long, root long, total long, place long, unit long"), "first-runs")
+    mixed = placed.groupBy("unit").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("unit")
+    longer = placed.join(mixed.hint("merge"), "unit", "left_semi")
     first = lambda share: F.col("total") - F.ceil(F.col("total") * share - 1e-6) + 1
-    longer = placed.filter(F.col("mixed") & (F.col("place") <= first(threshold)))
     shorter = longer.filter(F.col("place") <= first(2 * threshold / (1 + threshold)))
     side = lambda rows, name: rows.select("unit", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "total", "place")])
     # From the first shared run on, both texts must be long enough for all runs that a link has in common.
