@@ -52,14 +52,15 @@ def mixed(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str
     weights holds (source, weight) with positive whole numbers; a source that it lacks has weight 1.
     """
     kept = [c for c in docs.columns if c not in ("mix_block", "mix_position")]
-    rows = docs.select(*kept).withColumns({
-        "_source": F.struct(F.col(source).alias("source")), "_hash": F.xxhash64(F.col(key))})
+    # Under names of their own, the documents' columns can't clash with those of the schedule.
+    rows = docs.select(*(F.col(c).alias(f"_own_{c}") for c in kept)).withColumns({
+        "_source": F.struct(F.col(f"_own_{source}").alias("source")), "_hash": F.xxhash64(f"_own_{key}")})
     buckets = max(1, rows.count() // _ROWS_PER_BUCKET)
     rows = rows.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     filled = rows.groupBy("_source", "_bucket").agg(F.count("*").alias("held"))
     earlier = W.partitionBy("_source").orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
     offsets = filled.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
-    within = W.partitionBy("_source", "_bucket").orderBy("_hash", key)
+    within = W.partitionBy("_source", "_bucket").orderBy("_hash", f"_own_{key}")
     rows = rows.withColumn("_nth", F.row_number().over(within) - 1).join(
         offsets.select("_source", "_bucket", "before"), ["_source", "_bucket"]).withColumn("_nth", F.col("_nth") + F.col("before"))
 
@@ -90,4 +91,5 @@ def mixed(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str
     placed = dealt.join(slots, ["_source", "shape", "turn"])
     at = F.col("first_block") + (F.col("_cycle") - F.col("cycle")) * F.col("slots") + F.col("slot")
     return placed.withColumn("mix_block", at.cast("long")).withColumn(
-        "mix_position", F.col("mix_block") * block_rows + F.pmod("_nth", F.lit(block_rows))).select(*kept, "mix_block", "mix_position")
+        "mix_position", F.col("mix_block") * block_rows + F.pmod("_nth", F.lit(block_rows))).select(
+        *(F.col(f"_own_{c}").alias(c) for c in kept), "mix_block", "mix_position")

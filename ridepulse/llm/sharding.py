@@ -57,4 +57,4 @@ def extendible_shards(docs: DataFrame, key: str = "doc_id", text: str = "text",
         elif not settled:
             bits = min(_MOST_BITS, bits + 8)
         shards = found
-    return rows.withColumn("cell", _prefix("_key", bits)).join(shards, "cell").drop("cell", "_key", "_bytes", "_overfull")
+    return rows.withColumn("_cell", _prefix("_key", bits)).join(shards.withColumnRenamed("cell", "_cell"), "_cell").drop("_cell", "_key", "_bytes", "_overfull")
