@@ -18,25 +18,33 @@ from ridepulse.llm.quality import quality_verdicts
 from ridepulse.llm.sharding import extendible_shards
 
 
+_ROW = "_stage_row"
+
+
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays; ids may be missing or shared by different texts."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), name)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_verdicts(docs).filter("kept").select(*docs.columns)
+    used = ("text", "lang", "source")
+    apart = docs.select(*(F.col(c).alias(c if c in used else f"_own_{c}") for c in docs.columns))
+    return quality_verdicts(apart).filter("kept").select(*(F.col(c if c in used else f"_own_{c}").alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates.
-
-    Of rows that share an id one stays; documents without an id belong to no class and all stay.
-    """
-    firsts = near_duplicate_classes(docs).select("class_id").distinct()
-    kept = docs.join(firsts, docs["doc_id"] == firsts["class_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.filter("doc_id IS NULL"))
+    """Keep one document of each class of near duplicates, whatever their ids."""
+    rows = _numbered(docs, "numbered")
+    firsts = near_duplicate_classes(rows, doc_id=_ROW).select(F.col("class_id").alias(_ROW)).distinct()
+    return rows.join(firsts, _ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, and no others that share their id."""
+    rows = _numbered(docs, "numbered")
+    found = contaminated(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), doc_id=_ROW)
+    return rows.join(found.select(F.col("doc_id").alias(_ROW)).distinct(), _ROW, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +53,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every document its shard."""
-    return extendible_shards(docs)
+    """Give every document its shard, and mix_order: sorted by it, a shard's documents follow the source mix.
+
+    The documents must come from a Parquet table written in mixed order, whose part numbers and row numbers say the order.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    order = F.coalesce(part, F.lit(0)) * F.lit(1 << 40) + F.col("_metadata.row_index")
+    return extendible_shards(docs.select(*(c for c in docs.columns if c != "mix_order"), order.alias("mix_order")))
 
 
 STAGES = [
