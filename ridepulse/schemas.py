@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-_TYPES = {"INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "STRING": T.StringType(),
+_TYPES = {"BOOLEAN": T.BooleanType(), "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "STRING": T.StringType(),
           "TIMESTAMP": T.TimestampType()}
 
 
