@@ -1,9 +1,9 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
-from ridepulse.operators import upsert
+from ridepulse.operators import ride_store, upsert
 from ridepulse.operators.ride_store import RideStore
 from ridepulse.plans import rides
 from ridepulse.session import new_output_dir
@@ -73,3 +73,20 @@ def test_later_runs_continue_the_table_and_sql_reads_it(spark, data_dir):
 def test_reports_read_only_their_columns_of_the_stored_table(spark, data_dir):
     plan = rides.monthly_revenue(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<total_amount:double,tpep_dropoff_datetime:timestamp>" in plan and plan.count("FileScan") == 1
+
+
+def test_a_load_deals_rows_into_small_ranges_before_it_sorts_them(spark, monkeypatch):
+    """Two dates with 4,000 landings of 3,000 rides each."""
+    monkeypatch.setattr("ridepulse.operators.ride_store._ROWS_PER_RANGE", 1000, raising=False)
+    n = F.col("id") % 3000
+    values = {"generated_id": n.cast("string"), "user_id": n.cast("int"), "PULocationID": F.lit(1), "DOLocationID": F.lit(2), "total_amount": F.col("id").cast("double")}
+    fields = [*ride_store._ENRICHED[:-1], T.StructField("landed_at", T.TimestampNTZType())]
+    day = F.when(F.col("id") < 4000, dt.datetime(2024, 1, 1)).otherwise(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")
+    landings = spark.range(8000).select(*[values.get(f.name, day if f.name == "landed_at" else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    store = RideStore(spark, new_output_dir(spark, "store-test"), ("generated_id",))
+    store.load(upsert.with_batch_id(landings), dict.fromkeys([dt.date(2024, 1, 1), dt.date(2024, 1, 2)], "a"))
+    # Few and small as they are, the rows are not put together into one task.
+    assert all(len(spark.read.parquet(f"{store.root}/{folder}").inputFiles()) > 3 for folder in ("rides", "snapshots/*"))
+    assert store.table().count() == 3000 and store.table().filter("pulocationid = 1 AND dolocationid = 2").count() == 3000
+    # Ids from 4000 on landed last: all 3,000 keys have one.
+    assert store.table().agg(F.min("total_amount")).first()[0] >= 4000
