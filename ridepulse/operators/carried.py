@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.times import minutes_between
 
+_RIDES_PER_TASK = 250_000
 _EVENT = ["message_id", "sent_at", "message", "status"]
 
 
@@ -21,11 +22,13 @@ def overlapping_rides(rides: DataFrame) -> DataFrame:
     """
     timed = rides.select("generated_id", "user_id", F.col("tpep_pickup_datetime").alias("start"), F.col("tpep_dropoff_datetime").alias("end")).filter(
         "user_id IS NOT NULL AND end > start")
-    ride = F.struct("start", "generated_id", "end")
+    # A ride goes once to each bin that it begins or ends in; its beginning and end become rows of their own only there.
+    bins_of = F.array_distinct(F.array(F.to_date("start"), F.to_date("end")))
+    dealt = timed.select("user_id", F.struct("start", "generated_id", "end").alias("ride"), F.explode(bins_of).alias("bin")).repartition(
+        rides.count() // _RIDES_PER_TASK + 1, "user_id", "bin")
     # At one moment ends come before beginnings, as rides that only touch don't overlap.
-    both = timed.select("user_id", ride.alias("ride"), F.explode(F.array(
-        F.struct(F.col("end").alias("at"), F.lit(0).alias("begins")), F.struct(F.col("start").alias("at"), F.lit(1).alias("begins")))).alias("e"))
-    events = both.select("user_id", "ride", "e.at", "e.begins", F.date_trunc("HOUR", "e.at").alias("bin"))
+    both = F.array(F.struct(F.col("ride.end").alias("at"), F.lit(0).alias("begins")), F.struct(F.col("ride.start").alias("at"), F.lit(1).alias("begins")))
+    events = dealt.select("user_id", "bin", "ride", F.explode(both).alias("e")).select("user_id", "bin", "ride", "e.*").filter(F.to_date("at") == F.col("bin"))
     ended, begun = F.when(F.col("begins") == 0, F.col("ride")), F.when(F.col("begins") == 1, F.col("ride"))
 
     earlier, later = (Window.partitionBy("user_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("bin"), F.desc("bin")))
@@ -40,12 +43,16 @@ def overlapping_rides(rides: DataFrame) -> DataFrame:
     seen = events.withColumns({
         "begun_here": F.sum("begins").over(so_far), "ended_here": F.sum(1 - F.col("begins")).over(so_far),
         "open": F.min(ended).over(to_come), "next": F.last(begun, ignorenulls=True).over(to_come)}).join(around, ["user_id", "bin"])
-    at_end, at_start = F.col("begins") == 0, F.col("begins") == 1
-    found = seen.groupBy("user_id", "ride").agg(
-        (F.max(F.when(at_end, F.col("begun_here") + F.col("begun_before"))) - F.max(F.when(at_start, F.col("ended_here") + F.col("ended_before"))) - 1).alias("overlaps"),
-        F.max(F.when(at_start, F.least("open", "ended_after"))).alias("open"), F.max(F.when(at_start, F.coalesce("next", "begun_after"))).alias("next"))
-    partner = F.when(F.col("open") == F.col("ride"), F.col("next")).otherwise(F.col("open"))
-    return found.filter("overlaps > 0").withColumn("partner", partner).select(
+    at_start, open_ = F.col("begins") == 1, F.least("open", "ended_after")
+    # Those begun before the ride's end, less those ended by its beginning and the ride itself.
+    counted = F.when(at_start, -F.col("ended_here") - F.col("ended_before") - 1).otherwise(F.col("begun_here") + F.col("begun_before"))
+    partner = F.when(at_start, F.when(open_ == F.col("ride"), F.coalesce("next", "begun_after")).otherwise(open_))
+    parts = seen.select("user_id", "bin", "ride", counted.alias("overlaps"), partner.alias("partner"))
+    # Most rides begin and end in one bin: those of them that overlap none go no further.
+    for by in (["user_id", "bin", "ride"], ["user_id", "ride"]):
+        parts = parts.groupBy(*by).agg(F.sum("overlaps").alias("overlaps"), F.max("partner").alias("partner")).filter(
+            (F.col("overlaps") != 0) | (F.to_date("ride.start") != F.to_date("ride.end")))
+    return parts.filter("overlaps > 0").select(
         "ride.generated_id", "user_id", F.col("ride.start").alias("pickup_at"), F.col("ride.end").alias("dropoff_at"), F.col("overlaps").cast("bigint"),
         F.col("partner.generated_id").alias("partner_id"),
         minutes_between(F.greatest("ride.start", "partner.start"), F.least("ride.end", "partner.end")).alias("shared_minutes"))

@@ -44,6 +44,17 @@ def test_overlapping_rides_equal_a_pair_search(spark, data_dir):
     assert _checked_overlaps(rides.ride_table(spark, f"{data_dir}/odd"))
 
 
+def test_overlaps_are_searched_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(carried, "_RIDES_PER_TASK", 100, raising=False)
+    # Each ride begins ten minutes after the one before and lasts fifteen, across midnights too.
+    start = F.timestamp_seconds(1_704_100_000 + F.col("id") * 600)
+    table = spark.range(1000).select(F.lit(1).alias("user_id"), F.lpad(F.col("id").cast("string"), 4, "0").alias("generated_id"),
+                                     start.alias("tpep_pickup_datetime"), (start + F.expr("INTERVAL 15 MINUTES")).alias("tpep_dropoff_datetime"))
+    found = carried.overlapping_rides(table)
+    assert "11), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.groupBy("overlaps", "shared_minutes").count().orderBy("overlaps").collect() == [(1, 5.0, 2), (2, 5.0, 998)]
+
+
 def test_last_event_before_each_failure_equals_a_search(spark, data_dir):
     tables = f"{data_dir}/odd"
     events = defaultdict(list)
