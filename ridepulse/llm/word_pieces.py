@@ -27,15 +27,17 @@ from pyspark.sql import types as T
 from ridepulse.llm.words import slices
 
 _ASCII_WHITE = " \t\n\x0b\x0c\r"
+_FRAGMENTS = 30_000
 
 
 class FragmentEncoder:
     """Token ids under a byte-level BPE file of the tokenizers library whose tokens hold no white space.
 
-    Up to `remember` words are kept, and not more than `most_bytes` of them with their ids.
+    The last `remember` words seen are kept, at most twice as many, and about `most_bytes` of them with their ids.  Fragments are
+    mostly whole words, so few are kept by themselves.
     """
 
-    def __init__(self, model_file: str, remember: int = 800_000, most_bytes: int = 64 << 20):
+    def __init__(self, model_file: str, remember: int = 250_000, most_bytes: int = 32 << 20):
         from tokenizers import Tokenizer, models
 
         with open(model_file, encoding="utf-8") as file:
@@ -48,16 +50,16 @@ class FragmentEncoder:
         space = self.library.pre_tokenizer.pre_tokenize_str(" ")
         if space or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(_ASCII_WHITE) for t in added):
             raise ValueError(f"{os.path.basename(model_file)}: white space does not part all tokens")
-        self.names = [self.library.id_to_token(i) for i in range(self.library.get_vocab_size())]
-        self.added = {t["content"]: t["id"] for t in added}
+        self.added = {t["content"]: pack("<I", t["id"]) for t in added}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         build = lambda **end: models.BPE(vocab=model["vocab"], merges=merges, **end)
-        ids = lambda bpe: lru_cache(remember)(lambda fragment: [t.id for t in bpe.tokenize(fragment)])
+        ids = lambda bpe: lru_cache(_FRAGMENTS)(lambda fragment: b"".join([pack("<I", t.id) for t in bpe.tokenize(fragment)]))
         self.last = ids(build(end_of_word_suffix=suffix) if suffix else build())
         self.inner = ids(build()) if suffix else self.last
         self.remember, self.most_bytes = remember, most_bytes
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.held = 0
 
     def fragments(self, word: str) -> list[str]:
@@ -67,22 +69,22 @@ class FragmentEncoder:
         cuts = [k for k, pair in enumerate(pairwise(word), 1) if pair not in self.joined]
         return [word[a:b] for a, b in pairwise([0, *cuts, len(word)])]
 
-    def _ids(self, piece: str) -> list[int]:
+    def _ids(self, piece: str) -> bytes:
         *inner, last = self.fragments(piece)
-        return [i for fragment in inner for i in self.inner(fragment)] + self.last(last) if inner else self.last(last)
+        return b"".join([*map(self.inner, inner), self.last(last)]) if inner else self.last(last)
 
-    def _encode_alone(self, word: str) -> list[int]:
+    def _encode_alone(self, word: str) -> bytes:
         """Ids of what stands between white space: special tokens as they are, the rest by fragments."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.special.split(word) if self.special else [word]:
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    ids += self._ids(piece)
-        return ids
+                    ids.append(self._ids(piece))
+        return b"".join(ids)
 
-    def _encode_all(self, words: list[str]) -> list[list[int]]:
+    def _encode_all(self, words: list[str]) -> list[bytes]:
         """Ids of many words, normalized and split in one go unless one of them holds a special token or other white space."""
         text = " ".join(words)
         normal = self.library.normalizer.normalize_str(text)
@@ -93,21 +95,34 @@ class FragmentEncoder:
         for piece, (start, _) in self.library.pre_tokenizer.pre_tokenize_str(normal):
             while start >= ends[at]:
                 at += 1
-            found[at] += self._ids(piece)
-        return found
+            found[at].append(self._ids(piece))
+        return [b"".join(ids) for ids in found]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four little-endian bytes each."""
         known, words = self.known, text.encode().split()
         if new := set(words).difference(known):
             if len(known) > self.remember or self.held > self.most_bytes:
-                known.clear()
-                self.held, new = 0, set(words)
-            for word, ids in zip(new, self._encode_all([word.decode() for word in new]), strict=True):
-                known[word] = pack(f"<{len(ids)}I", *ids)
-                self.held += len(word) + len(known[word])
+                self.older, self.known, self.held, new = known, {}, 0, set(words)
+                known = self.known
+            again = [word for word in new if word in self.older]
+            first = [word for word in new if word not in self.older]
+            found = [*map(self.older.get, again), *self._encode_all([word.decode() for word in first])]
+            for word, ids in zip(again + first, found, strict=True):
+                known[word] = ids
+                self.held += len(word) + len(ids)
         return b"".join([known[word] for word in words])
 
+
+class TokenDecoder:
+    """Texts of token ids under a file of the tokenizers library; it needs none of what encoding keeps in memory."""
+
+    def __init__(self, model_file: str):
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(model_file)
+        self.names = [self.library.id_to_token(i) for i in range(self.library.get_vocab_size())]
+
     def decode(self, ids: bytes) -> str:
         """The text of token ids; a file without a decoder of its own puts a space between tokens."""
         numbers = np.frombuffer(ids, "<u4").tolist()
@@ -119,6 +134,11 @@ def _encoder(model_file: str) -> FragmentEncoder:
     return FragmentEncoder(model_file)
 
 
+@lru_cache(maxsize=2)
+def _decoder(model_file: str) -> TokenDecoder:
+    return TokenDecoder(model_file)
+
+
 def encoded(docs: DataFrame, model_file: str, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Carried columns with token_ids: the ids of the whole text, four little-endian bytes each.
 
@@ -146,9 +166,9 @@ def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
     tokens = tokens.drop("decoded_text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(SparkFiles.get(name))
+        decoder = _decoder(SparkFiles.get(name))
         for batch in slices(batches, "token_ids"):
-            texts = pa.array([encoder.decode(x.as_py() or b"") for x in batch.column("token_ids")], pa.string())
+            texts = pa.array([decoder.decode(x.as_py() or b"") for x in batch.column("token_ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded_text"])
 
     return tokens.mapInArrow(decode, T.StructType([*tokens.schema.fields, T.StructField("decoded_text", T.StringType())]))

@@ -40,3 +40,13 @@ def test_other_vocabularies_are_refused():
 
 def test_no_documents(no_docs):
     assert word_pieces.decoded(word_pieces.encoded(no_docs, MODEL), MODEL).count() == 0
+
+
+def test_kept_words_stay_few_and_do_not_change_the_ids():
+    library = Tokenizer.from_file(MODEL)
+    encoder = word_pieces.FragmentEncoder(MODEL, remember=50)
+    for i in range(0, 3000, 20):
+        text = " ".join(["often", *(f"rare{k * 7919}" for k in range(i, i + 20)), "often"])
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) + len(encoder.older) < 200
+    assert encoder.last.cache_info().maxsize <= 100_000
