@@ -33,45 +33,61 @@ def _size(phrase: str) -> Column:
     return F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1
 
 
-def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
-    """part, run and n: edges of the graph of these texts, and flows through shorter runs.
+def _counted(texts: pa.Array, group: np.ndarray, groups: int, longest: int) -> tuple[pa.Array, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct words and their hashes; and of each distinct run its words by number (-1: none), a row that holds it, and its count.
 
-    One run of up to `longest` words starts at each word; one that its piece cuts short ends there.  Runs shorter
-    than a node have the sum of what starts with them, and the empty run has all words.  A run is written after
-    its group and a tab, with a line end after its node; runs with the same node have the same part.
+    Numbers of words and rows have 32 bits, as these arrays are most of a task's memory.
     """
     data, offsets = text_bytes(texts)
     words = split_bytes(_BYTES[data], offsets)
     names, first, word = np.unique(words.names, return_index=True, return_inverse=True)
     named = pa.array([words.data[words.start[k] : words.end[k]].tobytes().decode() for k in first], pa.string())
-    groups, row = groups.dictionary_encode(), words.row
-    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + row
-    run, bound, parts = groups.indices.to_numpy()[row].astype(np.int64), len(groups.dictionary), []
+    word, row = word.astype(np.int32), words.row.astype(np.int32)
+    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start).astype(np.int32) + row
+    del data, words
+    run, bound, parts = group[row].astype(np.int64), groups, []
     _, one, times = np.unique(run, return_index=True, return_counts=True)
     found = [([], row[one], times)]
     for k in range(longest):
-        part = np.full(len(word), -1)
+        part = np.full(len(word), -1, np.int32)
         same = np.flatnonzero(piece[k:] == piece[: max(0, len(piece) - k)])
         part[same] = word[same + k]
+        del same
         if bound * (len(named) + 1) >= 1 << 62:
             run, bound = np.unique(run, return_inverse=True)[1], len(run)
-        run, bound = run * (len(named) + 1) + part + 1, bound * (len(named) + 1)
+        run *= len(named) + 1
+        run += part
+        run += 1
+        bound *= len(named) + 1
         parts.append(part)
         if k != longest - 2:
             _, one, times = np.unique(run, return_index=True, return_counts=True)
             # A run that ends early is counted with the runs of its own length, or as a node that nothing follows.
             whole = parts[min(k, longest - 2)][one] >= 0
             found.append(([p[one[whole]] for p in parts], row[one[whole]], times[whole]))
-    columns = [np.concatenate([p[k] if k < len(p) else np.full(len(at), -1) for p, at, _ in found]) for k in range(longest)]
-    node = np.zeros(len(columns[0]), np.uint64)
+    columns = [np.concatenate([p[k] if k < len(p) else np.full(len(at), -1, np.int32) for p, at, _ in found]) for k in range(longest)]
+    return named, names, columns, np.concatenate([at for _, at, _ in found]), np.concatenate([n for _, _, n in found])
+
+
+def _runs(texts: pa.Array, groups: pa.Array, longest: int) -> pa.RecordBatch:
+    """part, run and n: edges of the graph of these texts, and flows through shorter runs.
+
+    One run of up to `longest` words starts at each word; one that its piece cuts short ends there.  Runs shorter
+    than a node have the sum of what starts with them, and the empty run has all words.  A run is written after
+    its group and a tab, with a line end after its node; runs with the same node have the same part.
+    """
+    groups = groups.dictionary_encode()
+    named, names, columns, at, n = _counted(texts, groups.indices.to_numpy(), len(groups.dictionary), longest)
+    node = np.zeros(len(at), np.uint64)
     for column in columns[:-1]:
         node = mix(node + np.append(names, np.uint64(0))[column])
-    group = groups.dictionary.take(groups.indices.take(pa.array(np.concatenate([at for _, at, _ in found]))))
+    part = pa.array((node >> np.uint64(44)).astype(np.int32))
+    del node
+    group = groups.dictionary.take(groups.indices.take(pa.array(at)))
     head, *others = [named.take(pa.array(column, mask=column < 0)) for column in columns]
     held = pc.binary_join_element_wise(head.fill_null(""), *others[:-1], " ", null_handling="skip")
     runs = pc.binary_join_element_wise(pc.binary_join_element_wise(group, held, "\t"), others[-1], "\n", null_handling="skip")
-    return pa.RecordBatch.from_arrays([pa.array((node >> np.uint64(44)).astype(np.int32)), runs,
-                                       pa.array(np.concatenate([n for _, _, n in found]), pa.int64())], ["part", "run", "n"])
+    return pa.RecordBatch.from_arrays([part, runs, pa.array(n, pa.int64())], ["part", "run", "n"])
 
 
 def edges(docs: DataFrame, text: str, group: Column, longest: int) -> DataFrame:

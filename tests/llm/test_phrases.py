@@ -1,7 +1,9 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ridepulse.llm import phrases
@@ -60,3 +62,12 @@ def test_products_over_64_bits_are_exact(spark):
 
 def test_no_documents(no_docs):
     assert phrases.collocations(no_docs, F.col("lang")).count() == 0
+
+
+def test_counting_runs_needs_little_memory():
+    text = " ".join(f"w{k * k % 7001}" for k in range(300_000))
+    tracemalloc.start()
+    phrases._runs(pa.array([text]), pa.array(["en"]), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 180 * 300_000
