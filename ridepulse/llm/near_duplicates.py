@@ -173,6 +173,34 @@ def pairs_of_few(members: DataFrame, signatures: DataFrame, threshold: float) ->
     return met.groupBy("band", "key").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs, the row of each, and the number of runs by row."""
+    data = batch.column("units").to_pylist()
+    total = np.array([len(units) // 8 for units in data], np.int64)
+    return np.frombuffer(b"".join(data), np.uint64), np.repeat(np.arange(len(data)), total), total
+
+
+def tallied(spelled: DataFrame, cells: int, task_bytes: int = 256 << 20) -> DataFrame:
+    """How many runs fall into each hashed cell, and the least and greatest root that has one, as a row per cell and task.
+
+    A task takes about task_bytes of runs, so texts that have runs in common are summed before they are shuffled.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = np.iinfo(np.int64)
+        n, least, most = np.zeros(cells, np.int64), np.full(cells, limits.max), np.full(cells, limits.min)
+        for batch in slices(batches, "units", 8 << 20):
+            unit, owner, _ = _unpacked(batch)
+            cell, root = (unit % np.uint64(cells)).astype(np.int64), batch.column("root").to_numpy()[owner]
+            np.add.at(n, cell, 1)
+            np.minimum.at(least, cell, root)
+            np.maximum.at(most, cell, root)
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, n[found], least[found], most[found])], ["cell", "n", "least", "most"])
+
+    total = spelled.agg(F.coalesce(F.sum(F.octet_length("units")), F.lit(0))).first()[0]
+    return spelled.coalesce(total // task_bytes + 1).mapInArrow(tally, "cell long, n long, least long, most long")
+
+
 def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold: float, cells: int = 1 << 20) -> DataFrame:
     """Every pair (a, b) of members (doc_id, root) of different classes that can be linked, by an exact join on their rarest runs.
 
@@ -190,32 +218,16 @@ def pairs_by_rare_runs(members: DataFrame, texts: DataFrame, run: int, threshold
             packed = pa.array([unit[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("root"), packed], ["doc_id", "root", "units"])
 
-    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs, the row of each, and the number of runs by row."""
-        data = batch.column("units").to_pylist()
-        total = np.array([len(units) // 8 for units in data], np.int64)
-        return np.frombuffer(b"".join(data), np.uint64), np.repeat(np.arange(len(data)), total), total
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "units", 8 << 20):
-            unit, owner, _ = unpacked(batch)
-            cell, root = (unit % np.uint64(cells)).astype(np.int64), batch.column("root").to_numpy()[owner]
-            order = np.lexsort((root, cell))
-            cell, root = cell[order], root[order]
-            begin = np.flatnonzero(np.diff(cell, prepend=-1))
-            end = np.append(begin[1:], len(cell))[: len(begin)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[begin], end - begin, root[begin], root[end - 1])], ["cell", "n", "least", "most"])
-
     spelled = stored(members.join(texts.dropDuplicates(["doc_id"]).hint("merge"), "doc_id").select("doc_id", "root", "text").mapInArrow(
         spell, "doc_id long, root long, units binary"), "runs")
-    counts = spelled.mapInArrow(tally, "cell long, n long, least long, most long").groupBy("cell").agg(
+    counts = tallied(spelled, cells).groupBy("cell").agg(
         F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).filter("least != most").select("cell", "n").toArrow()
     held = np.zeros(cells, np.int64)
     held[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "units", 8 << 20):
-            unit, owner, total = unpacked(batch)
+            unit, owner, total = _unpacked(batch)
             known = held[(unit % np.uint64(cells)).astype(np.int64)]
             order = np.lexsort((unit, known, owner))
             place = np.arange(1, len(unit) + 1) - np.repeat(np.cumsum(total) - total, total)

@@ -58,6 +58,15 @@ def test_links_among_many_pages_of_one_template_are_found(spark, part_size):
     assert {r.doc_id: r.class_id for r in found.collect()} == {n: n - n % 2 for n in range(240)}
 
 
+def test_runs_of_similar_texts_are_summed_before_the_shuffle(spark):
+    units = np.arange(50, dtype=np.uint64).tobytes()
+    spelled = spark.createDataFrame([(n, n % 7, bytearray(units)) for n in range(60)], "doc_id long, root long, units binary").repartition(12)
+    found = near_duplicates.tallied(spelled, 1024).collect()
+    assert sorted(map(tuple, found)) == [(cell, 60, 0, 6) for cell in range(50)]
+    parts = near_duplicates.tallied(spelled, 1024, task_bytes=len(units) * 20).groupBy("cell").agg({"n": "sum"}).collect()
+    assert sorted(map(tuple, parts)) == [(cell, 60) for cell in range(50)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     element = np.arange(300, dtype=np.uint64) * np.uint64(77_777)
