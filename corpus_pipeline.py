@@ -22,8 +22,11 @@ _ROW = "_stage_row"
 
 
 def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """The documents with a number for each row, stored so that it stays; ids may be missing or shared by different texts."""
-    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), name)
+    """The documents with a number for each row, stored so that it stays; ids may be missing or shared by different texts.
+
+    Documents that were stored with their numbers are not written again.
+    """
+    return docs if _ROW in docs.columns else stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), name)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -75,5 +78,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+        # Each stage's table holds a number for each row, so that the next needs no numbered copy of it.
+        kept = stage(spark, docs, tables_dir).withColumn(_ROW, F.monotonically_increasing_id())
+        docs = stored(kept, name.replace(" ", "-"))
+    return docs.drop(_ROW)

@@ -85,10 +85,11 @@ def mixed(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str
         F.expr("s[at]._source").alias("_source"), "shape", "turn", "cycle", "slots", "first_block", "slot")
 
     block, cycle = F.floor(F.col("_nth") / block_rows), F.floor(F.col("_block") / F.col("weight"))
-    dealt = rows.withColumn("_block", block).join(sources.select("_source", "weight", "starts"), "_source").withColumns({
+    # There are few sources and slots: copies of them go to the rows, so that whole documents aren't moved to join them.
+    dealt = rows.withColumn("_block", block).join(F.broadcast(sources.select("_source", "weight", "starts")), "_source").withColumns({
         "_cycle": cycle, "turn": F.pmod("_block", "weight").cast("int")}).withColumn(
         "shape", F.size(F.filter("starts", lambda c: c <= F.col("_cycle"))) - 1)
-    placed = dealt.join(slots, ["_source", "shape", "turn"])
+    placed = dealt.join(F.broadcast(slots), ["_source", "shape", "turn"])
     at = F.col("first_block") + (F.col("_cycle") - F.col("cycle")) * F.col("slots") + F.col("slot")
     return placed.withColumn("mix_block", at.cast("long")).withColumn(
         "mix_position", F.col("mix_block") * block_rows + F.pmod("_nth", F.lit(block_rows))).select(

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -35,3 +36,8 @@ def test_blocks_stay_together(spark, no_docs):
     assert found.groupBy("mix_block").agg(F.count_distinct("source").alias("n"), F.count("*").alias("held")).filter("n > 1 or held > 8").isEmpty()
     assert found.select("mix_position").distinct().count() == 1000
     assert mixed(no_docs, tempered_weights(no_docs)).count() == 0
+
+
+def test_whole_documents_move_only_once(docs, capsys):
+    mixed(docs, tempered_weights(docs)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*_own_text", capsys.readouterr().out)) == 1

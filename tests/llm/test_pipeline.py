@@ -45,3 +45,10 @@ def test_all_stages_on_missing_and_shared_ids_and_clashing_names(spark, tmp_path
 @pytest.mark.parametrize("documents", [[], [document(1, None), document(None, "")]])
 def test_all_stages_on_tables_without_texts(spark, tmp_path, documents):
     assert run(spark, tmp_path, documents, []) == []
+
+
+def test_each_stage_writes_the_documents_once(spark, tmp_path, monkeypatch):
+    written, stored = [], corpus_pipeline.stored
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+    found = run(spark, tmp_path, [document(n, text(f"good{n}-")) for n in range(5)], [])
+    assert len(found) == 5 and len(written) == len(corpus_pipeline.STAGES)
