@@ -144,9 +144,12 @@ def _figures_by_day(days: DataFrame, today: DataFrame, first_seen: DataFrame) ->
 
 
 def best_by_landing_day(rows: DataFrame) -> DataFrame:
-    """The winning row of every route key and ``landing_date``; the rows come from ``with_tie_break``."""
+    """The winning row of every route key and ``landing_date``; the rows come from ``with_tie_break``.
+
+    Rows are moved once, by route, so that figures over a route's landing dates need not move them again.
+    """
     same_day = Window.partitionBy(*ROUTE_KEY, "landing_date").orderBy(*win_order())
-    return rows.withColumn("_place", F.row_number().over(same_day)).filter("_place = 1").drop("_place")
+    return rows.repartition(*ROUTE_KEY).withColumn("_place", F.row_number().over(same_day)).filter("_place = 1").drop("_place")
 
 
 def landing_day_kpis(days: DataFrame, best: DataFrame) -> DataFrame:

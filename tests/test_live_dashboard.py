@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from ridepulse.operators import upsert
+from ridepulse.operators.dashboard import best_by_landing_day
 from ridepulse.plans import rides, streams
+from ridepulse.schemas import ROUTE_KEY
 
 
 def _rebuilt(spark, tables):
@@ -48,3 +50,11 @@ def test_every_date_keeps_what_its_table_showed(spark, data_dir, tmp_path, files
     shown = {r[0]: tuple(r[1:]) for r in streams.stream_live_dashboard(spark, str(tmp_path), files_per_trigger=2).collect()}
     assert shown == _rebuilt(spark, source)
     assert any(day[4] for day in shown.values())
+
+
+def test_rides_move_once_for_all_looks_at_a_route(spark, capsys):
+    rows = spark.createDataFrame([], "user_id int, dolocationid int, pulocationid int, landing_date date, batch_id long, tpep_dropoff_datetime timestamp, "
+                                     "generated_id string, pulocationname string, dolocationname string, tie_break string")
+    dates = Window.partitionBy(*ROUTE_KEY).orderBy("landing_date")
+    best_by_landing_day(rows).withColumn("place", F.row_number().over(dates)).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
